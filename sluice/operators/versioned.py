@@ -72,7 +72,7 @@ class VersionedTable:
         table = cls(spark, path)
         if table.exists():
             raise FileExistsError(f"a versioned table already exists at {path}")
-        batch = table._write_batch(spark.createDataFrame([], schema), 0)
+        batch = table.write_batch(spark.createDataFrame([], schema), 0)
         table._commit(0, "CREATE", [batch], schema, num_rows=0, rows_changed=0)
         return table
 
@@ -82,8 +82,8 @@ class VersionedTable:
         table = cls(spark, path)
         if table.exists():
             raise FileExistsError(f"a versioned table already exists at {path}")
-        batch = table._write_batch(df, 0)
-        rows = table._count(batch, df.schema)
+        batch = table.write_batch(df, 0)
+        rows = table.count_batch(batch, df.schema)
         table._commit(0, "CREATE", [batch], df.schema, num_rows=rows, rows_changed=rows)
         return table
 
@@ -160,8 +160,8 @@ class VersionedTable:
         entry = self._entry()
         schema = StructType.fromJson(json.loads(entry.schema_json))
         version = int(entry.version) + 1
-        batch = self._write_batch(cast_to_schema(df, schema), version)
-        added = self._count(batch, schema)
+        batch = self.write_batch(cast_to_schema(df, schema), version)
+        added = self.count_batch(batch, schema)
         self._commit(
             version, "INSERT", list(entry.batches) + [batch], schema,
             num_rows=entry.num_rows + added, rows_changed=added,
@@ -251,6 +251,16 @@ class VersionedTable:
         version = self._replace(entry, schema, new, "MERGE", rows_changed=None, parameters=params)
         return version
 
+    def append_batch(self, batch: str, rows: int, parameters: Mapping[str, str] | None = None) -> int:
+        """Commit a batch already written with ``write_batch`` as an insert.
+        Until this call the batch is invisible to every reader."""
+        entry = self._entry()
+        schema = StructType.fromJson(json.loads(entry.schema_json))
+        version = int(entry.version) + 1
+        self._commit(version, "INSERT", list(entry.batches) + [batch], schema,
+                     num_rows=entry.num_rows + rows, rows_changed=rows, parameters=parameters)
+        return version
+
     def applied(self, label: str) -> bool:
         hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
         return len(hist.where(F.col("parameters")["batch"] == label).take(1)) > 0
@@ -262,21 +272,22 @@ class VersionedTable:
         return self._replace(entry, schema, df.select(*schema.fieldNames()), operation,
                              rows_changed=None, parameters=dict(parameters or {}))
 
-    # ------------------------------------------------------------ internals
-    def _write_batch(self, df: DataFrame, version: int) -> str:
+    # ------------------------------------------------------------ batches
+    def write_batch(self, df: DataFrame, version: int) -> str:
+        """Write rows as a new, not yet committed batch folder."""
         path = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def _count(self, batch: str, schema: StructType) -> int:
+    def count_batch(self, batch: str, schema: StructType) -> int:
         return self.spark.read.schema(schema).parquet(batch).count()
 
     def _replace(self, entry: Row, schema: StructType, new: DataFrame, operation: str,
                  rows_changed: int | None, parameters: Mapping[str, str] | None = None,
                  count_removed: bool = False) -> int:
         version = int(entry.version) + 1
-        batch = self._write_batch(new, version)
-        rows = self._count(batch, schema)
+        batch = self.write_batch(new, version)
+        rows = self.count_batch(batch, schema)
         if count_removed:
             rows_changed = entry.num_rows - rows
         self._commit(version, operation, [batch], schema, num_rows=rows,
