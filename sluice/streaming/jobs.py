@@ -36,6 +36,26 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def _start(spark: SparkSession, writer, trigger: str | None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query whose stateful operators use ``state_partitions``
+    partitions (default: the cluster's parallelism).
+
+    A stateful query fixes its partition count at its first start and
+    keeps it in the checkpoint, so it is chosen here for the job rather
+    than inherited from whatever the session's batch setting happens to be.
+    The session setting is restored once the query has started.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return _trigger(writer, trigger).start()
+    finally:
+        spark.conf.set(key, before)
+
+
 # ------------------------------------------------------------------ sources
 def stream_table_source(spark: SparkSession, table: str, view: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,7 +81,8 @@ def stream_group_count(spark: SparkSession, view: str, keys: Sequence[str], resu
 
 # -------------------------------------------------------------------- sinks
 def stream_complete_sink(df: DataFrame, table: str, checkpoint: str,
-                         trigger: str | None = "1 second") -> StreamingQuery:
+                         trigger: str | None = "1 second",
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Replace ``table`` with the full current result after every trigger.
 
     Overwriting is safe to replay; readers see either the old or the new
@@ -73,12 +94,13 @@ def stream_complete_sink(df: DataFrame, table: str, checkpoint: str,
     writer = df.writeStream.outputMode("complete").foreachBatch(publish).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, trigger).start()
+    return _start(df.sparkSession, writer, trigger, state_partitions)
 
 
 def stream_keyed_merge(
     df: DataFrame, target: VersionedTable, keys: Sequence[str], order: Sequence[str],
     checkpoint: str, output_mode: str = "append", trigger: str | None = "1 second",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Merge each micro-batch into a keyed versioned table: a row replaces
     the stored one when it is greater in ``order``. Each batch is first
@@ -96,12 +118,12 @@ def stream_keyed_merge(
     writer = df.writeStream.outputMode(output_mode).foreachBatch(merge).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, trigger).start()
+    return _start(df.sparkSession, writer, trigger, state_partitions)
 
 
 def stream_replace_groups(
     df: DataFrame, target: VersionedTable, keys: Sequence[str], checkpoint: str,
-    trigger: str | None = "1 second",
+    trigger: str | None = "1 second", state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish an aggregate in update mode: each trigger writes only the
     groups whose values changed, replacing their old rows in the target."""
@@ -118,11 +140,12 @@ def stream_replace_groups(
     writer = df.writeStream.outputMode("update").foreachBatch(replace).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, trigger).start()
+    return _start(df.sparkSession, writer, trigger, state_partitions)
 
 
 def stream_file_sink(df: DataFrame, path: str, checkpoint: str,
-                     trigger: str | None = "1 second") -> StreamingQuery:
+                     trigger: str | None = "1 second",
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Append every streamed row to a Parquet folder exactly once. Spark's
     sink log records each committed batch, and readers of the folder see
     only committed files, so a batch that failed midway is never read."""
@@ -130,11 +153,12 @@ def stream_file_sink(df: DataFrame, path: str, checkpoint: str,
         df.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).option("path", path)
     )
-    return _trigger(writer, trigger).start()
+    return _start(df.sparkSession, writer, trigger, state_partitions)
 
 
 def stream_update_log(df: DataFrame, path: str, checkpoint: str,
-                      trigger: str | None = "1 second") -> StreamingQuery:
+                      trigger: str | None = "1 second",
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Publish an update-mode aggregate as an append-only log: each trigger
     appends its changed rows tagged with the batch id, one small write per
     trigger whatever the size of the result. ``read_update_log`` gives the
@@ -146,7 +170,7 @@ def stream_update_log(df: DataFrame, path: str, checkpoint: str,
     writer = df.writeStream.outputMode("update").foreachBatch(append).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, trigger).start()
+    return _start(df.sparkSession, writer, trigger, state_partitions)
 
 
 def read_update_log(spark: SparkSession, path: str, keys: Sequence[str],
