@@ -44,3 +44,12 @@ def sf_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """A small copy of the tables with nulls, repeated rows and keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables next to the scale folders")
+    return path

@@ -34,8 +34,8 @@ def test_matches_duckdb(spark, sf_dir, query, sql):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_odd_rows_match_duckdb(spark, data_root, query, sql):
-    odd = data_root.rstrip("/") + "/odd"
+def test_odd_rows_match_duckdb(spark, odd_dir, query, sql):
+    odd = odd_dir
     assert_matches_sql(query(spark, odd), sql, odd)
 
 
