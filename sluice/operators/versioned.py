@@ -64,6 +64,10 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.history_path = f"{self.path}/history"
+        # History rows this writer has committed or read; one writer at a
+        # time means they stay valid, which saves a history scan per step.
+        self._known: dict[int, Row] = {}
+        self._latest: int | None = None
 
     # ------------------------------------------------------------ metadata
     @classmethod
@@ -103,6 +107,9 @@ class VersionedTable:
         )
 
     def _entry(self, version: int | None = None) -> Row:
+        wanted = self._latest if version is None else int(version)
+        if wanted is not None and wanted in self._known:
+            return self._known[wanted]
         hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
         if version is None:
             rows = hist.orderBy(F.desc("version")).limit(1).collect()
@@ -110,7 +117,11 @@ class VersionedTable:
             rows = hist.where(F.col("version") == int(version)).collect()
         if not rows:
             raise VersionNotFound(f"version {version} of {self.path} does not exist")
-        return rows[0]
+        row = rows[0]
+        self._known[int(row.version)] = row
+        if version is None:
+            self._latest = int(row.version)
+        return row
 
     def current_version(self) -> int:
         return int(self._entry().version)
@@ -305,3 +316,5 @@ class VersionedTable:
         self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.history_path
         )
+        self._known[int(version)] = Row(**dict(zip(HISTORY_SCHEMA.fieldNames(), row)))
+        self._latest = int(version)

@@ -39,21 +39,28 @@ def _trigger(writer, trigger: str | None):
 def _start(spark: SparkSession, writer, trigger: str | None,
            state_partitions: int | None = None) -> StreamingQuery:
     """Start a query whose stateful operators use ``state_partitions``
-    partitions (default: the cluster's parallelism).
+    partitions (default: the cluster's parallelism) and pre-merge session
+    windows within each task.
 
     A stateful query fixes its partition count at its first start and
     keeps it in the checkpoint, so it is chosen here for the job rather
     than inherited from whatever the session's batch setting happens to be.
     The session setting is restored once the query has started.
     """
-    n = state_partitions or spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+        # Merge session windows inside each task before the shuffle, so a
+        # hot key sends its sessions, not all of its rows, to one task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return _trigger(writer, trigger).start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 # ------------------------------------------------------------------ sources
