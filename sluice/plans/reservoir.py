@@ -392,3 +392,31 @@ def landed_file_inventory(
     root = ws.folder("landing")
     land_dated(spark, delivery, root, load_date)
     return file_inventory(spark, root)
+
+
+RESERVOIR_YEARLY_EXTREMES_SQL = f"""
+WITH {DATES_SQL} {VALID_SQL} {DAILY_SQL}
+SELECT reservoir_code, CAST(year(d) AS INTEGER) AS year, count(*) AS days,
+       min(avg_occ) AS min_occupancy, min(d) FILTER (WHERE avg_occ = mn) AS min_day,
+       max(avg_occ) AS max_occupancy, min(d) FILTER (WHERE avg_occ = mx) AS max_day
+FROM (SELECT *, min(avg_occ) OVER (PARTITION BY reservoir_code, year(d)) AS mn,
+             max(avg_occ) OVER (PARTITION BY reservoir_code, year(d)) AS mx FROM daily)
+GROUP BY 1, 2
+"""
+
+
+def reservoir_yearly_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each reservoir's lowest and highest daily average occupancy per
+    year, with the first day each was reached. One aggregate over the daily
+    averages: ``min_by``/``max_by`` on (value, day) keep the first day."""
+    daily = daily_averages(_readings(spark, source_dir))
+    low = F.struct(F.col("avg_occupancy"), F.col("day"))
+    high = F.struct(F.col("avg_occupancy"), F.unix_date("day") * -1, F.col("day"))
+    out = daily.groupBy("reservoir_code", F.year("day").alias("year")).agg(
+        F.count(F.lit(1)).alias("days"), F.min(low).alias("lo"), F.max(high).alias("hi")
+    )
+    return out.select(
+        "reservoir_code", "year", "days",
+        F.col("lo.avg_occupancy").alias("min_occupancy"), F.col("lo.day").alias("min_day"),
+        F.col("hi.avg_occupancy").alias("max_occupancy"), F.col("hi.day").alias("max_day"),
+    )
