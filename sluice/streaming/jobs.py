@@ -117,7 +117,7 @@ def stream_keyed_merge(
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         label = f"{checkpoint}#{epoch_id}"
-        if target.applied(label):
+        if batch.isEmpty() or target.applied(label):
             return
         reduced = latest_per_key(batch.select(*columns), keys, order)
         target.merge_latest(reduced, keys, order, label=label)
@@ -138,7 +138,7 @@ def stream_replace_groups(
 
     def replace(batch: DataFrame, epoch_id: int) -> None:
         label = f"{checkpoint}#{epoch_id}"
-        if target.applied(label):
+        if batch.isEmpty() or target.applied(label):
             return
         changed = batch.select(*columns)
         kept = target.read().join(changed.select(*keys), list(keys), "left_anti")
