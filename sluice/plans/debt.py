@@ -26,7 +26,7 @@ AMOUNT_COLUMNS = ["total_debt_usd", "long_term_usd", "short_term_usd", "interest
 YEAR_SHAPE = r"^[0-9]{4}$"
 
 # Header position and quote-aware fields of every line, in SQL, shared by
-# the reference queries below.
+# the SQL statements of the results below.
 DEBT_LINES_SQL = f"""
 h AS (SELECT file_name, min(line_no) AS header_line FROM debt_csv_lines
       WHERE line = '{DEBT_HEADER}' GROUP BY 1),

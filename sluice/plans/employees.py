@@ -46,7 +46,7 @@ EMPLOYEE_SCHEMA = StructType(
 COLUMNS = EMPLOYEE_SCHEMA.fieldNames()
 RAW_COLUMNS = COLUMNS  # the raw rows hold the same columns in the same order
 
-# The typed rows in SQL, shared by the reference queries below.
+# The typed rows in SQL, shared by the SQL statements of the results below.
 TYPED_SQL = """
 SELECT employee_id, first_name, last_name, email, CAST(phone_number AS VARCHAR) AS phone_number,
        CASE WHEN regexp_matches(hire_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')

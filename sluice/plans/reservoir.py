@@ -43,7 +43,7 @@ READING_SQL_SCHEMA = StructType(
     ]
 )
 
-# Valid, de-duplicated readings in SQL, shared by the reference queries.
+# Valid, de-duplicated readings in SQL, shared by the SQL statements below.
 VALID_SQL = """
 valid AS (
   SELECT DISTINCT reservoir_code, reading_date, occupancy_rate, reserved_water, source_file,

@@ -117,6 +117,7 @@ def test_file_inventory_skips_hidden_and_empty(spark):
 
 
 def test_jdbc_url_and_registered_table(spark):
+    # A made-up host name; only the URL text is checked.
     assert jdbc.jdbc_url("db.example", "sales") == "jdbc:sqlserver://db.example:1433;database=sales"
     ws = new_workspace(spark, "jdbc_ops")
     url = f"jdbc:derby:{ws.folder('derby').replace('file:', '')};create=true"
