@@ -34,3 +34,8 @@ def test_rerun_replaces_rows(spark, small_dir):
     second = segments.segment_customers(spark, small_dir, workspace=ws).count()
     exported = spark.read.parquet(ws.folder("customer_segment_export")).count()
     assert first == second == exported
+
+
+def test_odd_rows_match_duckdb(spark, odd_dir):
+    out = segments.segment_customers(spark, odd_dir)
+    assert_matches_sql(out, segments.SEGMENT_CUSTOMERS_SQL, odd_dir)
