@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.ui.enabled": "false",
@@ -30,9 +31,10 @@ DEFAULT_CONF = {
 def build_session(app: str = "sluice", master: str | None = None, **conf: str) -> SparkSession:
     """Create or reuse a session with the settings sluice expects.
 
-    ``conf`` entries override the defaults, with dots written as
-    underscores only when passed through ``**`` is inconvenient; pass a
-    real key through ``build_session(**{"spark.x": "y"})``.
+    ``conf`` maps full Spark keys to values and overrides the defaults, for
+    example ``build_session(**{"spark.sql.shuffle.partitions": "2000"})``.
+    Adaptive execution is on, so shuffle partitions are coalesced towards
+    the advisory size and skewed join partitions are split at run time.
     """
     builder = SparkSession.builder.appName(app)
     if master:
