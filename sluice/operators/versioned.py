@@ -8,6 +8,9 @@ of batches it reads:
 * insert writes only the new rows and adds that batch to the list;
 * update, delete, merge, compact and cluster write one batch that
   replaces the list (each rewrites the table, so cost follows table size);
+* a merge-on-read merge writes only its batch, reduced to one row per key,
+  and marks the version so that reads collapse to the latest row per key;
+  compact folds such batches back into one;
 * restore writes no data and repeats an earlier list under a new number.
 
 Data is always written before its history row, so a job that dies midway
@@ -53,6 +56,15 @@ HISTORY_SCHEMA = StructType(
 )
 
 
+def _collapse_params(entry: Row) -> dict[str, str]:
+    """The merge-on-read marker of a version, to carry onto a version that
+    extends its batch list."""
+    params = entry.parameters or {}
+    if params.get("collapse") != "true":
+        return {}
+    return {"collapse": "true", "keys": params["keys"], "order": params["order"]}
+
+
 class VersionNotFound(LookupError):
     """Raised when a version number that was never committed is read."""
 
@@ -132,10 +144,15 @@ class VersionedTable:
 
     # --------------------------------------------------------------- reads
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (current when None)."""
+        """The table as of ``version`` (current when None). A merge-on-read
+        version collapses its batches to the latest row per key."""
         entry = self._entry(version)
         schema = StructType.fromJson(json.loads(entry.schema_json))
-        return self.spark.read.schema(schema).parquet(*entry.batches)
+        rows = self.spark.read.schema(schema).parquet(*entry.batches)
+        params = entry.parameters or {}
+        if params.get("collapse") == "true":
+            rows = latest_per_key(rows, params["keys"].split(","), params["order"].split(","))
+        return rows
 
     def read_spec(self, spec: str) -> DataFrame:
         """Read by the short suffix spelling: ``'<anything>@v<version>'``."""
@@ -173,9 +190,11 @@ class VersionedTable:
         version = int(entry.version) + 1
         batch = self.write_batch(cast_to_schema(df, schema), version)
         added = self.count_batch(batch, schema)
+        carried = _collapse_params(entry)
         self._commit(
             version, "INSERT", list(entry.batches) + [batch], schema,
-            num_rows=entry.num_rows + added, rows_changed=added,
+            num_rows=None if carried else entry.num_rows + added, rows_changed=added,
+            parameters=carried,
         )
         return version
 
@@ -219,6 +238,7 @@ class VersionedTable:
         self._commit(
             new_version, "RESTORE", list(old.batches), schema,
             num_rows=old.num_rows, rows_changed=None, restored_version=int(version),
+            parameters=_collapse_params(old),
         )
         return new_version
 
@@ -242,25 +262,40 @@ class VersionedTable:
                              parameters={"zorder_by": ",".join(columns), "num_files": str(num_files)})
 
     def merge_latest(
-        self, batch: DataFrame, keys: Sequence[str], order: Sequence[str | Column], label: str | None = None
+        self, batch: DataFrame, keys: Sequence[str], order: Sequence[str], label: str | None = None,
+        layout: str = "rewrite",
     ) -> int:
         """Upsert ``batch`` by ``keys``: a row replaces the stored one when it
-        is greater in ``order``, and is inserted when its key is new.
-
-        The result does not depend on how rows are split into batches or on
-        replays; a batch whose ``label`` was already merged is skipped.
+        is greater in ``order`` (column names), and is inserted when its key
+        is new.
+
+        ``layout="rewrite"`` writes the merged table as the new version
+        (copy-on-write: cost follows table size). ``layout="append"`` writes
+        only the batch, reduced to one row per key, and marks the version as
+        merge-on-read: reads collapse to the latest row per key, and
+        ``compact`` folds the appended batches back into one (cost follows
+        batch size). The result does not depend on how rows are split into
+        batches or on replays; a batch whose ``label`` was already merged is
+        skipped.
         """
         entry = self._entry()
         if label is not None and self.applied(label):
             return int(entry.version)
         schema = StructType.fromJson(json.loads(entry.schema_json))
-        combined = self.read().unionByName(batch.select(*schema.fieldNames()))
-        new = latest_per_key(combined, keys, order)
-        params = {"keys": ",".join(keys)}
+        params = {"keys": ",".join(keys), "order": ",".join(order)}
         if label is not None:
             params["batch"] = label
-        version = self._replace(entry, schema, new, "MERGE", rows_changed=None, parameters=params)
-        return version
+        incoming = batch.select(*schema.fieldNames())
+        if layout == "append":
+            version = int(entry.version) + 1
+            path = self.write_batch(latest_per_key(incoming, list(keys), list(order)), version)
+            self._commit(version, "MERGE", list(entry.batches) + [path], schema, num_rows=None,
+                         rows_changed=self.count_batch(path, schema),
+                         parameters={**params, "collapse": "true"})
+            return version
+        combined = self.read().unionByName(incoming)
+        new = latest_per_key(combined, list(keys), list(order))
+        return self._replace(entry, schema, new, "MERGE", rows_changed=None, parameters=params)
 
     def append_batch(self, batch: str, rows: int, parameters: Mapping[str, str] | None = None) -> int:
         """Commit a batch already written with ``write_batch`` as an insert.
@@ -268,10 +303,20 @@ class VersionedTable:
         entry = self._entry()
         schema = StructType.fromJson(json.loads(entry.schema_json))
         version = int(entry.version) + 1
+        carried = _collapse_params(entry)
         self._commit(version, "INSERT", list(entry.batches) + [batch], schema,
-                     num_rows=entry.num_rows + rows, rows_changed=rows, parameters=parameters)
+                     num_rows=None if carried else entry.num_rows + rows, rows_changed=rows,
+                     parameters={**carried, **(parameters or {})})
         return version
 
+    def pending_merges(self) -> int:
+        """Batches a merge-on-read version holds beyond its base (0 when the
+        current version is not merge-on-read)."""
+        entry = self._entry()
+        if (entry.parameters or {}).get("collapse") != "true":
+            return 0
+        return len(entry.batches) - 1
+
     def applied(self, label: str) -> bool:
         hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
         return len(hist.where(F.col("parameters")["batch"] == label).take(1)) > 0

@@ -107,12 +107,18 @@ def stream_complete_sink(df: DataFrame, table: str, checkpoint: str,
 def stream_keyed_merge(
     df: DataFrame, target: VersionedTable, keys: Sequence[str], order: Sequence[str],
     checkpoint: str, output_mode: str = "append", trigger: str | None = "1 second",
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, layout: str = "rewrite",
+    compact_every: int | None = None, compact_files: int | None = None,
 ) -> StreamingQuery:
     """Merge each micro-batch into a keyed versioned table: a row replaces
     the stored one when it is greater in ``order``. Each batch is first
     reduced to one row per key, and a replayed batch is recognised by its
-    id and skipped."""
+    id and skipped.
+
+    With ``layout="append"`` a trigger writes only its reduced batch
+    (merge-on-read), and every ``compact_every`` batches the table is
+    compacted back into ``compact_files`` files, which bounds read cost.
+    """
     columns = target.schema.fieldNames()
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
@@ -120,7 +126,9 @@ def stream_keyed_merge(
         if batch.isEmpty() or target.applied(label):
             return
         reduced = latest_per_key(batch.select(*columns), keys, order)
-        target.merge_latest(reduced, keys, order, label=label)
+        target.merge_latest(reduced, keys, order, label=label, layout=layout)
+        if layout == "append" and compact_every and target.pending_merges() >= compact_every:
+            target.compact(compact_files or batch.sparkSession.sparkContext.defaultParallelism)
 
     writer = df.writeStream.outputMode(output_mode).foreachBatch(merge).option(
         "checkpointLocation", checkpoint
