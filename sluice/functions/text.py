@@ -38,6 +38,7 @@ def digits_text(c: Column | str) -> Column:
 
 
 def trim_upper(c: Column | str) -> Column:
+    """Text trimmed of surrounding spaces and upper-cased."""
     return F.upper(F.trim(_col(c)))
 
 

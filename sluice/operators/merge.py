@@ -110,6 +110,7 @@ def scd2_history(
 
 
 def keys_in(df: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of a frame."""
     return df.select(key).distinct()
 
 

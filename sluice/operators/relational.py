@@ -24,6 +24,7 @@ def project_alias(df: DataFrame, mapping: Mapping[str, str] | Sequence[str]) ->
 
 
 def derive_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add or replace a computed column."""
     return df.withColumn(name, expr)
 
 

@@ -104,6 +104,7 @@ class VersionedTable:
         return table
 
     def exists(self) -> bool:
+        """True when a history with at least one version is stored at the path."""
         try:
             return len(self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path).take(1)) > 0
         except AnalysisException:
@@ -136,6 +137,7 @@ class VersionedTable:
         return row
 
     def current_version(self) -> int:
+        """The newest committed version number."""
         return int(self._entry().version)
 
     @property
@@ -318,6 +320,7 @@ class VersionedTable:
         return len(entry.batches) - 1
 
     def applied(self, label: str) -> bool:
+        """True when a batch with this label has been committed."""
         hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
         return len(hist.where(F.col("parameters")["batch"] == label).take(1)) > 0
 
@@ -336,6 +339,7 @@ class VersionedTable:
         return path
 
     def count_batch(self, batch: str, schema: StructType) -> int:
+        """Rows in a written batch, from the Parquet footers."""
         return self.spark.read.schema(schema).parquet(batch).count()
 
     def _replace(self, entry: Row, schema: StructType, new: DataFrame, operation: str,

@@ -47,6 +47,7 @@ SELECT customer_alternate_key, customer_key, first_name, last_name, email_addres
 
 
 def wh_customers_latest_by_alternate_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per business key, its latest load, with how many loads share the key."""
     cols = ["customer_alternate_key", "customer_key", "first_name", "last_name", "email_address",
             "yearly_income", "country_code", "loaded_at"]
     latest = latest_customers(_customers(spark, source_dir).select(*cols), count_as="versions")
@@ -61,6 +62,7 @@ SELECT education, count(*) AS customers, count(yearly_income) AS with_income,
 
 
 def wh_customer_income_by_education(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, customers with an income, and mean income per education level, over latest records."""
     cols = ["customer_alternate_key", "customer_key", "loaded_at", "education", "yearly_income"]
     latest = latest_customers(_customers(spark, source_dir).select(*cols))
     return latest.groupBy("education").agg(
@@ -92,6 +94,7 @@ def full_years(birth, on: str):
 
 
 def wh_customer_age_bands(spark: SparkSession, source_dir: str, on: str = AGE_REFERENCE_DATE) -> DataFrame:
+    """Latest records per ten-year age band at the date ``on``, with homeowners."""
     cols = ["customer_alternate_key", "customer_key", "loaded_at", "birth_date", "house_owner_flag"]
     latest = latest_customers(_customers(spark, source_dir).select(*cols))
     band = (F.floor(full_years(F.col("birth_date"), on) / 10) * 10).cast("int")

@@ -79,6 +79,7 @@ def with_header_line(lines: DataFrame) -> DataFrame:
 
 
 def second_field(line: str = "line"):
+    """The second CSV field of a line (quote-aware), or null."""
     return csv_fields(line, ["a", "b"]).getField("b")
 
 
@@ -134,6 +135,7 @@ def yearly_totals(typed: DataFrame) -> DataFrame:
 
 
 def debt_yearly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Borrowers, total debt and interest per year from the table of file lines."""
     return yearly_totals(debt_series_typed(spark, source_dir))
 
 
@@ -159,6 +161,7 @@ def profile_files(lines: DataFrame) -> DataFrame:
 
 
 def debt_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile row per debt file from the table of file lines."""
     return profile_files(_lines(spark, source_dir))
 
 

@@ -40,6 +40,7 @@ def raw_layer_load(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def raw_layer_customers_load(
     spark: SparkSession, folder: str, workspace: Workspace | None = None
 ) -> DataFrame:
+    """Load a folder of customer CSV files into the raw table of a new workspace."""
     ws = workspace or new_workspace(spark, "retail_raw")
     return raw_layer_load(spark, folder, ws.table("customers_raw"))
 
@@ -65,6 +66,7 @@ FROM w WHERE rn = 1
 
 
 def retail_customers_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's current record, with trimmed id and normalised state."""
     cur = current_records(_customers(spark, source_dir))
     return cur.select(
         "customer_id", "customer_name", "email", trim_upper("state").alias("state"), "city",
@@ -79,6 +81,7 @@ SELECT state, loyalty_segment, count(*) AS customers FROM cur GROUP BY 1, 2
 
 
 def retail_customers_by_state_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current customers per state and loyalty segment."""
     cur = retail_customers_current(spark, source_dir)
     return cur.groupBy("state", "loyalty_segment").agg(F.count(F.lit(1)).alias("customers"))
 
@@ -98,6 +101,7 @@ FROM retail_customers
 
 
 def typed_customers(customers: DataFrame) -> DataFrame:
+    """Distinct rows with typed ids, segments, units and validity dates."""
     units = F.trim("units_purchased")
     return customers.select(
         F.trim("customer_id").try_cast("bigint").alias("customer_id"),
@@ -166,6 +170,7 @@ WHERE NOT regexp_matches(trim(units_purchased), '^[0-9]+$')
 
 
 def units_checks(customers: DataFrame) -> DataFrame:
+    """Each row with the reason its units text is not a whole non-negative number, or null."""
     u = F.trim("units_purchased")
     reason = (
         F.when(u.rlike("^[0-9]+$"), F.lit(None))

@@ -33,6 +33,7 @@ def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ export
 def with_order_month(sales: DataFrame) -> DataFrame:
+    """Adds the integer year and month of ``order_date``."""
     return sales.withColumn("order_year", F.year("order_date")).withColumn(
         "order_month", F.month("order_date")
     )
@@ -161,6 +162,7 @@ class IncrementalCopy:
         self.column = column
 
     def mark(self) -> datetime | None:
+        """The high-water mark of the last committed run, or None before the first."""
         text = None
         for row in self.table.history().select(F.col("parameters")["high_water_mark"].alias("m")).collect():
             if row.m and (text is None or row.m > text):
@@ -180,8 +182,10 @@ class IncrementalCopy:
         return path, self.table.count_batch(path, self.table.schema)
 
     def commit(self, batch: str, rows: int, run_end: datetime) -> int:
+        """Make a staged batch visible and store its run end as the new mark."""
         return self.table.append_batch(batch, rows, {"high_water_mark": run_end.isoformat()})
 
     def run(self, source: DataFrame, run_end: datetime) -> int:
+        """Stage and commit one run up to ``run_end``."""
         batch, rows = self.stage(source, run_end)
         return self.commit(batch, rows, run_end)

@@ -94,6 +94,7 @@ class Workspace:
 
 
 def new_workspace(spark: SparkSession, job: str) -> Workspace:
+    """A new folder under the scratch root and a database located in it."""
     token = uuid.uuid4().hex[:12]
     path = f"{scratch_root(spark)}/{job}-{token}"
     database = f"{job}_{token}".lower()
