@@ -31,8 +31,13 @@ def resolve_chains(
     ``root_parent``), is *broken* by a parent that is not a node (its top
     is then the last node before the break), or is a *cycle* when it
     returns to a node already on it. Output columns: ``node``, ``parent``,
-    ``top``, ``depth`` (steps to ``top``) and ``ends`` (root, broken or
-    cycle; top and depth are null for cycles).
+    ``top``, ``depth`` (steps to ``top``), ``ends`` (root, broken or
+    cycle; top and depth are null for cycles) and ``cycle_at``.
+
+    Unresolved nodes all double their reach in lockstep, so when a chain
+    is found to loop, its pointer has gone more steps than there are nodes
+    and sits on the cycle: ``cycle_at`` is that cycle member. Over all nodes
+    that end in one cycle, these points cover the whole cycle.
     """
     scratch_root(edges.sparkSession)
     nodes = edges.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
@@ -67,7 +72,8 @@ def resolve_chains(
             F.col("s.parent").alias("parent"),
             F.when(open_ & ~hop_done & ~too_far, F.col("p_ptr")).alias("ptr"),
             F.when(too_far, F.lit(None)).otherwise(dist).cast("bigint").alias("dist"),
-            F.when(hop_done, F.col("p_top")).otherwise(F.col("s.top")).alias("top"),
+            F.when(hop_done, F.col("p_top")).when(too_far, F.col("p_ptr"))
+            .otherwise(F.col("s.top")).alias("top"),
             F.when(hop_done, F.col("p_ends"))
             .when(too_far, F.lit(CYCLE))
             .otherwise(F.col("s.ends"))
@@ -79,25 +85,35 @@ def resolve_chains(
         F.when(F.col("ends") != CYCLE, F.col("top")).alias("top"),
         F.when(F.col("ends") != CYCLE, F.col("dist")).alias("depth"),
         F.col("ends"),
+        F.when(F.col("ends") == CYCLE, F.col("top")).alias("cycle_at"),
     )
 
 
-def subtree_rollup(resolved: DataFrame, values: DataFrame, value: str) -> DataFrame:
-    """Per node: direct children, all descendants, and the sum of ``value``
-    over the node and its descendants (null when all are null).
-
-    ``resolved`` comes from ``resolve_chains``; ``values`` holds ``node``
-    and ``value``. Nodes on or below a cycle have no depth and are summed
-    only over the acyclic part beneath them.
-    """
-    base = resolved.join(values.select("node", F.col(value).alias("v")), "node", "left")
-    direct = base.groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("direct_reports"))
-    max_depth = base.agg(F.max("depth")).collect()[0][0] or 0
-
-    levels = base.select("node", "parent", "depth", "v")
-    carried = None  # (node, sub_count, sub_sum, sub_valued) received from the level below
-    finished = []
-    for d in range(max_depth, -1, -1):
+def cycle_minimum(members: DataFrame) -> DataFrame:
+    """(node, cycle): for nodes on parent-pointer cycles, the smallest node
+    of their cycle, by doubling the window of nodes each pointer has seen."""
+    total = members.count()
+    state = members.select(
+        "node", F.col("parent").alias("ptr"), F.least("node", "parent").alias("mn")
+    ).checkpoint()
+    seen = 2
+    while seen < total:
+        p = state.select(F.col("node").alias("p_node"), F.col("ptr").alias("p_ptr"), F.col("mn").alias("p_mn"))
+        state = state.join(p, state["ptr"] == p["p_node"]).select(
+            "node", F.col("p_ptr").alias("ptr"), F.least("mn", "p_mn").alias("mn")
+        ).checkpoint()
+        seen *= 2
+    return state.select("node", F.col("mn").alias("cycle"))
+
+
+def _level_totals(levels: DataFrame) -> DataFrame:
+    """Bottom-up totals over a forest given as (node, parent, depth, v):
+    per node, descendants and the sum and count of values over the node and
+    its descendants. One pass per depth level, deepest first."""
+    max_depth = levels.agg(F.max("depth")).collect()[0][0]
+    carried = None  # (node, sub_count, sub_sum, sub_valued) from the level below
+    totals = None
+    for d in range(max_depth if max_depth is not None else -1, -1, -1):
         level = levels.where(F.col("depth") == d)
         if carried is not None:
             level = level.join(carried, "node", "left")
@@ -105,7 +121,7 @@ def subtree_rollup(resolved: DataFrame, values: DataFrame, value: str) -> DataFr
             level = level.select("*", F.lit(None).cast("bigint").alias("sub_count"),
                                  F.lit(None).cast("double").alias("sub_sum"),
                                  F.lit(None).cast("bigint").alias("sub_valued"))
-        totals = level.select(
+        done = level.select(
             "node", "parent",
             F.coalesce(F.col("sub_count"), F.lit(0)).cast("bigint").alias("all_reports"),
             (F.coalesce(F.col("sub_sum"), F.lit(0.0)) + F.coalesce(F.col("v").cast("double"), F.lit(0.0)))
@@ -113,23 +129,58 @@ def subtree_rollup(resolved: DataFrame, values: DataFrame, value: str) -> DataFr
             (F.coalesce(F.col("sub_valued"), F.lit(0)) + F.when(F.col("v").isNotNull(), 1).otherwise(0))
             .cast("bigint").alias("team_valued"),
         ).checkpoint()
-        finished.append(totals)
-        carried = totals.groupBy(F.col("parent").alias("node")).agg(
+        totals = done if totals is None else totals.unionByName(done)
+        carried = done.groupBy(F.col("parent").alias("node")).agg(
             F.sum(F.col("all_reports") + 1).alias("sub_count"),
             F.sum("team_sum").alias("sub_sum"),
             F.sum("team_valued").alias("sub_valued"),
         )
+    if totals is None:
+        return levels.limit(0).select(
+            "node", "parent", F.lit(0).cast("bigint").alias("all_reports"),
+            F.lit(0.0).alias("team_sum"), F.lit(0).cast("bigint").alias("team_valued"),
+        )
+    return totals
 
-    # Nodes without a depth (cycles) keep only their own value.
-    undepthed = levels.where(F.col("depth").isNull()).select(
-        "node", "parent", F.lit(0).cast("bigint").alias("all_reports"),
-        F.coalesce(F.col("v").cast("double"), F.lit(0.0)).alias("team_sum"),
-        F.when(F.col("v").isNotNull(), 1).otherwise(0).cast("bigint").alias("team_valued"),
-    )
-    allrows = undepthed
-    for t in finished:
-        allrows = allrows.unionByName(t)
-    return allrows.join(direct, "node", "left").select(
+
+def subtree_rollup(resolved: DataFrame, values: DataFrame, value: str) -> DataFrame:
+    """Per node: direct children, all descendants, and the sum of ``value``
+    over the node and its descendants (null when all are null).
+
+    ``resolved`` comes from ``resolve_chains``; ``values`` holds ``node``
+    and ``value``. A node is below another when walking up parent pointers
+    from it reaches the other before the walk would revisit a node. So a
+    member of a cycle has the other members, and everything hanging below
+    the cycle, below it, but not itself: the members act as roots of the
+    trees hanging off them and then share one cycle-wide total.
+    """
+    base = resolved.join(values.select("node", F.col(value).alias("v")), "node", "left")
+    direct = base.groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("direct_reports"))
+    acyclic = base.where(F.col("ends") != CYCLE).select("node", "parent", "depth", "v")
+
+    looped = base.where(F.col("ends") == CYCLE)
+    if len(looped.take(1)) == 0:
+        totals = _level_totals(acyclic)
+    else:
+        members = looped.select(F.col("cycle_at").alias("node")).distinct().withColumn("member", F.lit(True))
+        hanging = looped.join(members, "node", "left").select(
+            "node", F.when(F.col("member"), F.lit(0)).otherwise(F.col("parent")).alias("parent"), "v",
+        )
+        trees = resolve_chains(hanging.select("node", "parent"), "node", "parent").select("node", "depth")
+        forest = hanging.join(trees, "node").select("node", "parent", "depth", "v")
+        totals = _level_totals(acyclic.unionByName(forest))
+        cycles = cycle_minimum(base.join(members, "node").select("node", "parent"))
+        shared = totals.join(cycles, "node").groupBy("cycle").agg(
+            (F.sum(F.col("all_reports") + 1) - 1).alias("c_reports"),
+            F.sum("team_sum").alias("c_sum"), F.sum("team_valued").alias("c_valued"),
+        )
+        on_cycle = totals.join(cycles, "node").join(shared, "cycle").select(
+            "node", "parent", F.col("c_reports").alias("all_reports"),
+            F.col("c_sum").alias("team_sum"), F.col("c_valued").alias("team_valued"),
+        )
+        totals = totals.join(cycles, "node", "left_anti").unionByName(on_cycle)
+
+    return totals.join(direct, "node", "left").select(
         "node",
         F.coalesce(F.col("direct_reports"), F.lit(0)).cast("bigint").alias("direct_reports"),
         "all_reports",

@@ -430,7 +430,7 @@ walk(start_id, cur, steps) AS (
   SELECT w.start_id, e.manager_id, w.steps + 1 FROM walk w JOIN e ON e.employee_id = w.cur
   WHERE e.manager_id <> 0 AND w.steps < (SELECT count(*) FROM e)),
 below AS (SELECT DISTINCT w.start_id AS b, w.cur AS a FROM walk w
-          WHERE w.steps >= 1 AND w.cur IN (SELECT employee_id FROM e)),
+          WHERE w.steps >= 1 AND w.cur <> w.start_id AND w.cur IN (SELECT employee_id FROM e)),
 agg AS (SELECT below.a, count(*) AS n, sum(e.salary) AS s
         FROM below JOIN e ON e.employee_id = below.b GROUP BY below.a),
 direct AS (SELECT manager_id, count(*) AS d FROM e GROUP BY manager_id)

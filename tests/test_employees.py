@@ -150,3 +150,36 @@ def test_hierarchy_breaks_and_cycles(spark):
     assert got[1] == (1, 0, "root") and got[3] == (1, 2, "root")
     assert got[4][2] == "broken" and got[5][2] == "broken"
     assert got[6][2] == got[7][2] == got[8][2] == "cycle"
+
+
+def _rollup_brute_force(rows):
+    """Walk up from every employee, stopping before a repeat, 0 or a missing manager."""
+    manager = {e: m for e, m, _ in rows}
+    salary = {e: s for e, _, s in rows}
+    below = {e: set() for e in manager}
+    for b in manager:
+        seen, cur = {b}, manager[b]
+        while cur != 0 and cur in manager and cur not in seen:
+            below[cur].add(b)
+            seen.add(cur)
+            cur = manager[cur]
+    out = {}
+    for a in manager:
+        team = [salary[x] for x in below[a] | {a} if salary[x] is not None]
+        direct = sum(1 for x in manager if manager[x] == a)
+        out[a] = (direct, len(below[a]), float(sum(team)) if team else None)
+    return out
+
+
+def test_rollup_with_cycles_and_breaks(spark):
+    from sluice.operators.hierarchy import resolve_chains, subtree_rollup
+    # Made-up reporting lines: a tree, a broken chain, and two cycles with
+    # employees hanging below them.
+    rows = [(1, 0, 10.0), (2, 1, 5.0), (3, 2, None), (4, 99, 7.0), (5, 4, 1.0),
+            (6, 7, 2.0), (7, 8, 3.0), (8, 6, None), (9, 6, 4.0), (10, 9, 6.0),
+            (11, 12, 1.0), (12, 11, 1.0), (13, 11, None)]
+    edges = spark.createDataFrame([(e, m) for e, m, _ in rows], "employee_id bigint, manager_id bigint")
+    values = spark.createDataFrame([(e, s) for e, _, s in rows], "node bigint, salary double")
+    got = {r.node: (r.direct_reports, r.all_reports, r.team_sum)
+           for r in subtree_rollup(resolve_chains(edges), values, "salary").collect()}
+    assert got == _rollup_brute_force(rows)
