@@ -39,19 +39,18 @@ def with_order_month(sales: DataFrame) -> DataFrame:
     )
 
 
-def partitioned_export(df: DataFrame, path: str, files_per_month: int = 1,
-                       max_rows_per_file: int = 5_000_000) -> None:
+def partitioned_export(df: DataFrame, path: str, max_rows_per_file: int = 5_000_000) -> None:
     """Write ``df`` (with order_year and order_month) partitioned by both.
 
     Only the months present in ``df`` are replaced (dynamic partition
-    overwrite). Rows are first shuffled so that each month is written by
-    ``files_per_month`` tasks, spread by a hash of the order line, and no
-    file grows past ``max_rows_per_file``: a month never funnels through a
-    single task, and tasks do not each write a sliver of every month.
+    overwrite). A rebalance on the partition columns lets adaptive
+    execution size the write tasks: a large month is split over several
+    tasks and files, small months are packed together, so no month funnels
+    through one task and no task writes a sliver of every month. No file
+    grows past ``max_rows_per_file``.
     """
-    spread = F.pmod(F.xxhash64(*LINE_KEY), F.lit(files_per_month))
     (
-        df.repartition("order_year", "order_month", spread)
+        df.hint("rebalance", "order_year", "order_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_rows_per_file)

@@ -1,0 +1,2 @@
+"""Structured Streaming jobs over append-only tables, with replay-safe
+sinks."""
