@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -246,10 +245,14 @@ def first_seen(stream: DataFrame, key: str, order: str) -> DataFrame:
             for _ in frames:
                 pass
             return
-        rows = pd.concat(list(frames), ignore_index=True)
-        first = rows.sort_values(order, kind="stable").head(1)
-        state.update((True,))
-        yield first
+        best = None
+        for frame in frames:  # keep one candidate row, never the whole group
+            candidate = frame.sort_values(order, kind="stable").head(1)
+            if best is None or candidate[order].iloc[0] < best[order].iloc[0]:
+                best = candidate
+        if best is not None:
+            state.update((True,))
+            yield best
 
     return stream.groupBy(key).applyInPandasWithState(
         emit_once, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
