@@ -8,7 +8,7 @@ text. Loading binds them by position to the typed schema below.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -451,3 +451,35 @@ def employee_team_salary_rollup(spark: SparkSession, source_dir: str) -> DataFra
         F.col("node").alias("employee_id"), "direct_reports", "all_reports",
         F.col("team_sum").alias("team_salary"),
     )
+
+
+def department_headcounts(history: DataFrame) -> DataFrame:
+    """Headcount per department after each day on which it changes.
+
+    Every history version adds one to its department on the day it opens
+    and removes one on the day it closes; start rows open before any day
+    (``day`` null). Deltas are summed per (department, day) first, so the
+    running sum per department runs over one row per changed day.
+    """
+    opens = history.select(
+        "department_id", F.to_date("valid_from").alias("day"), F.lit(1).alias("delta")
+    )
+    closes = history.where(F.col("valid_to").isNotNull()).select(
+        "department_id", F.to_date("valid_to").alias("day"), F.lit(-1).alias("delta")
+    )
+    daily = opens.unionByName(closes).groupBy("department_id", "day").agg(
+        F.sum("delta").alias("change")
+    )
+    running = Window.partitionBy("department_id").orderBy(F.col("day").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return daily.select(
+        "department_id", "day", F.col("change").cast("bigint").alias("change"),
+        F.sum("change").over(running).cast("bigint").alias("headcount"),
+    )
+
+
+def employee_department_headcount_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Department headcounts before the change feed (day null) and after
+    every day of it on which a department gained or lost employees."""
+    return department_headcounts(employee_scd2_history(spark, source_dir))

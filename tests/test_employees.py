@@ -183,3 +183,18 @@ def test_rollup_with_cycles_and_breaks(spark):
     got = {r.node: (r.direct_reports, r.all_reports, r.team_sum)
            for r in subtree_rollup(resolve_chains(edges), values, "salary").collect()}
     assert got == _rollup_brute_force(rows)
+
+
+def test_department_headcounts_match_replay(spark, small_dir):
+    """Count each department's open versions at the end of every day."""
+    out = emp.employee_department_headcount_history(spark, small_dir).collect()
+    hist = emp.employee_scd2_history(spark, small_dir).collect()
+    days = sorted({r.day for r in out if r.day is not None})
+    for r in out:
+        def open_at(v):
+            opened = v.valid_from is None or (r.day is not None and v.valid_from.date() <= r.day)
+            closed = v.valid_to is not None and r.day is not None and v.valid_to.date() <= r.day
+            return opened and not closed
+        expected = sum(1 for v in hist if v.department_id == r.department_id and open_at(v))
+        assert r.headcount == expected, (r, expected)
+    assert days == sorted(days)
