@@ -179,7 +179,9 @@ def messy_debt_csv_ingest(
     return parse_text(data_lines(lines))
 
 
-def debt_csv_header_read(spark: SparkSession, file_path: str) -> DataFrame:
-    """One debt file read with its first line as header, all text, without
-    removing any extra line: shows the raw shape of a delivery."""
-    return csv_scan_header(spark, file_path)
+def debt_csv_header_read(spark: SparkSession, path: str) -> DataFrame:
+    """Debt files read with each file's first line as its header, all text,
+    without removing any extra line: shows the raw shape of a delivery. A
+    file whose extra line comes first loses that line as its header and
+    keeps the real header as a row. ``path`` is one file or a folder."""
+    return csv_scan_header(spark, path)
