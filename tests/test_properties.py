@@ -33,6 +33,7 @@ def _key(v):
 @given(rows=rows_strategy)
 def test_latest_per_key_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "k string, o bigint, v double, w string")
+
     def order(t):
         return tuple(_key(x) for x in t)
 

@@ -25,6 +25,7 @@ def test_zorder_keeps_rows_and_prunes_files(spark, sf_dir):
         out.withColumn("f", F.input_file_name())
         .groupBy("f")
         .agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"),
+             F.min("reseller_key").alias("rlo"), F.max("reseller_key").alias("rhi"),
              F.count_if(F.col("reseller_key") == 3001).alias("hot"), F.count(F.lit(1)).alias("n"))
         .collect()
     )
@@ -36,6 +37,11 @@ def test_zorder_keeps_rows_and_prunes_files(spark, sf_dir):
     month_lo, month_hi = "2023-03-01", "2023-04-01"
     touching = [r for r in stats if str(r.lo) < month_hi and str(r.hi) >= month_lo]
     assert len(touching) < len(stats)
+    keys = sorted(r.reseller_key for r in out.select("reseller_key").distinct().collect()
+                  if r.reseller_key is not None)
+    one = keys[len(keys) // 2]
+    with_key = [r for r in stats if r.rlo is not None and r.rlo <= one <= r.rhi]
+    assert len(with_key) < len(stats) // 2
 
 
 def test_upsert_equals_latest_over_all_rows(spark, sf_dir):
