@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sluice.operators.versioned import VersionedTable, VersionNotFound

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from sluice.operators.versioned import VersionedTable
 from sluice.session import new_workspace
