@@ -15,7 +15,9 @@ of batches it reads:
 
 Data is always written before its history row, so a job that dies midway
 leaves the previous version current and its half-written batch unread.
-The pattern assumes one writer at a time; it has no locking.
+Each history row is its own folder named by version number and created
+only if absent, so two writers racing for one version number cannot both
+succeed silently; the pattern still expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -76,6 +78,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.history_path = f"{self.path}/history"
+        self._history_glob = f"{self.history_path}/*"
         # History rows this writer has committed or read; one writer at a
         # time means they stay valid, which saves a history scan per step.
         self._known: dict[int, Row] = {}
@@ -106,7 +109,7 @@ class VersionedTable:
     def exists(self) -> bool:
         """True when a history with at least one version is stored at the path."""
         try:
-            return len(self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path).take(1)) > 0
+            return len(self.spark.read.schema(HISTORY_SCHEMA).parquet(self._history_glob).take(1)) > 0
         except AnalysisException:
             return False
 
@@ -114,7 +117,7 @@ class VersionedTable:
         """One row per operation, newest first."""
         return (
             self.spark.read.schema(HISTORY_SCHEMA)
-            .parquet(self.history_path)
+            .parquet(self._history_glob)
             .drop("schema_json")
             .orderBy(F.desc("version"))
         )
@@ -123,7 +126,7 @@ class VersionedTable:
         wanted = self._latest if version is None else int(version)
         if wanted is not None and wanted in self._known:
             return self._known[wanted]
-        hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+        hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self._history_glob)
         if version is None:
             rows = hist.orderBy(F.desc("version")).limit(1).collect()
         else:
@@ -321,7 +324,7 @@ class VersionedTable:
 
     def applied(self, label: str) -> bool:
         """True when a batch with this label has been committed."""
-        hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+        hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self._history_glob)
         return len(hist.where(F.col("parameters")["batch"] == label).take(1)) > 0
 
     def replace_with(self, df: DataFrame, operation: str, parameters: Mapping[str, str] | None = None) -> int:
@@ -362,8 +365,10 @@ class VersionedTable:
             int(version), datetime.now(timezone.utc), operation, dict(parameters or {}),
             list(batches), num_rows, rows_changed, restored_version, schema.json(),
         )
-        self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.history_path
+        # One folder per version number, created only if absent: a second
+        # writer committing the same number fails instead of forking history.
+        self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.history_path}/{int(version):012d}"
         )
         self._known[int(version)] = Row(**dict(zip(HISTORY_SCHEMA.fieldNames(), row)))
         self._latest = int(version)

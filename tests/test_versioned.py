@@ -35,3 +35,16 @@ def test_merge_on_read_equals_rewrite(spark, small_dir):
     assert sorted(append.read(v).collect()) == expected  # older versions still collapse
     restored = append.restore(v)
     assert sorted(append.read(restored).collect()) == expected
+
+
+def test_second_writer_of_a_version_fails(spark):
+    import pytest
+    ws = new_workspace(spark, "two_writers")
+    rows = spark.range(3).toDF("x")
+    first = VersionedTable.create(spark, ws.folder("t"), rows.schema)
+    second = VersionedTable(spark, ws.folder("t"))
+    assert second.current_version() == 0
+    first.insert(rows)
+    with pytest.raises(Exception):
+        second.insert(spark.range(5).toDF("x"))  # also believes it writes version 1
+    assert VersionedTable(spark, ws.folder("t")).read().count() == 3
