@@ -197,3 +197,20 @@ def test_department_headcounts_match_replay(spark, small_dir):
         expected = sum(1 for v in hist if v.department_id == r.department_id and open_at(v))
         assert r.headcount == expected, (r, expected)
     assert days == sorted(days)
+
+
+def test_delete_plus_deleted_rows_is_version_one(spark, sf_dir):
+    table = emp.employees_table(spark, sf_dir)
+    v2 = table.delete(F.col("salary") < 3000)
+    deleted = table.read(1).where(F.col("salary") < 3000)
+    rebuilt = table.read(v2).unionByName(deleted)
+    assert rebuilt.exceptAll(table.read(1)).count() == 0
+    assert table.read(1).exceptAll(rebuilt).count() == 0
+
+
+def test_roots_cover_every_employee_reaching_them(spark, sf_dir):
+    rollup = emp.employee_team_salary_rollup(spark, sf_dir)
+    chains = emp.employee_org_hierarchy(spark, sf_dir)
+    roots = chains.where("manager_id = 0").select("employee_id")
+    covered = rollup.join(roots, "employee_id").agg(F.sum(F.col("all_reports") + 1)).first()[0]
+    assert covered == chains.where(F.col("level").isNotNull()).count()
