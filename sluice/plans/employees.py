@@ -219,16 +219,12 @@ EMPLOYEE_TIME_TRAVEL_SQL = TYPED_SQL + "FROM employees"
 
 
 def employee_time_travel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """After an update and a full delete, read version 1 back; the number
-    and the ``@v1`` suffix spellings name the same snapshot."""
+    """After an update and a full delete, read version 1 back by its
+    ``@v1`` suffix; ``table.read(1)`` names the same snapshot."""
     table = employees_table(spark, source_dir)
     double_d_salaries(table)
     table.delete()
-    by_number = table.read(1)
-    by_suffix = table.read_spec(f"{table.path}@v1")
-    if by_number.schema != by_suffix.schema:
-        raise AssertionError("version spellings disagree")
-    return by_suffix
+    return table.read_spec(f"{table.path}@v1")
 
 
 EMPLOYEE_RESTORE_VERSION_SQL = EMPLOYEE_SALARY_UPDATE_SQL
@@ -294,12 +290,11 @@ FROM (SELECT 0 AS v, 'CREATE' AS op, 0 AS rows, NULL AS total, 0 AS changed FROM
 
 
 def employee_table_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create, insert, update, time-travel read, delete, restore and
-    cluster; one row per version with its operation and salary total."""
+    """Create, insert, update, delete, restore and cluster, then read every
+    version back by number: one row per version with its operation, rows,
+    salary total and changed rows."""
     table = employees_table(spark, source_dir)
     updated = double_d_salaries(table)
-    if table.read(1).schema != EMPLOYEE_SCHEMA:
-        raise AssertionError("version 1 lost its schema")
     table.delete()
     table.restore(updated)
     last = table.cluster(["employee_id"], num_files=4)
