@@ -51,6 +51,10 @@ def _start(spark: SparkSession, writer, trigger: str | None,
         # Merge session windows inside each task before the shuffle, so a
         # hot key sends its sessions, not all of its rows, to one task.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # Late rows are filtered with the previous micro-batch's watermark;
+        # the no-data batch run after the watermark moves makes that the
+        # watermark of all earlier data before the next input is read.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     }
     before = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():
