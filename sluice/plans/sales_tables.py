@@ -122,10 +122,19 @@ def merge_daily_extracts(
     )
 
 
-SALES_UPSERT_LATEST_SQL = """
+# Ties on the load order go to the row greatest in the remaining columns,
+# nulls lowest, as the merge breaks them.
+TIE_BREAK_COLUMNS = [
+    "product_key", "reseller_key", "employee_key", "order_date", "due_date", "ship_date",
+    "currency_code", "order_quantity", "unit_price", "discount_pct", "extended_amount",
+    "discount_amount", "sales_amount", "tax_amount", "freight", "carrier_tracking_number",
+    "customer_po_number", "loaded_at",
+]
+SALES_UPSERT_LATEST_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY sales_order_number, sales_order_line_number
-                               ORDER BY loaded_at DESC, sales_amount DESC, order_quantity DESC) AS rn
+                               ORDER BY loaded_at DESC, sales_amount DESC, order_quantity DESC,
+                               {", ".join(c + " DESC NULLS LAST" for c in TIE_BREAK_COLUMNS)}) AS rn
   FROM reseller_sales) WHERE rn = 1
 """
 

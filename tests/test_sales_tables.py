@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from sluice.operators.versioned import VersionedTable
@@ -66,3 +68,12 @@ def test_day_by_day_merge_equals_one_merge(spark, small_dir):
     assert daily.current_version() == v  # a rerun of a merged day is skipped
     assert sorted(one.read().collect()) == sorted(daily.read().collect())
     assert isinstance(days[0], date)
+
+
+@pytest.mark.parametrize("query,sql", [
+    (st.reseller_sales_partitioned_export, st.RESELLER_SALES_PARTITIONED_EXPORT_SQL),
+    (st.reseller_sales_zorder, st.RESELLER_SALES_ZORDER_SQL),
+    (st.sales_upsert_latest, st.SALES_UPSERT_LATEST_SQL),
+], ids=["export", "zorder", "upsert"])
+def test_odd_rows_match_duckdb(spark, odd_dir, query, sql):
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
