@@ -82,3 +82,22 @@ def test_strict_date_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r.d for r in df.select(strict_date("s").alias("d")).collect()]
     assert got == [_python_strict(t) for t in texts]
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["g1", "g2", "g3", None]),
+                               st.one_of(st.none(), st.integers(min_value=-4, max_value=4))),
+                     max_size=40),
+       parts=st.integers(min_value=1, max_value=6))
+def test_rank_desc_matches_window_rank(spark, rows, parts):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from sluice.operators.ranking import rank_desc
+
+    df = spark.createDataFrame(rows, "g string, v bigint").repartition(parts)
+    got = sorted((r.g or "", -99 if r.v is None else r.v, r.rank)
+                 for r in rank_desc(df, "g", "v").collect())
+    w = Window.partitionBy("g").orderBy(F.col("v").desc())
+    want = sorted((r.g or "", -99 if r.v is None else r.v, r.rank)
+                  for r in df.select("g", "v", F.rank().over(w).alias("rank")).collect())
+    assert got == want
