@@ -26,8 +26,10 @@ def rank_desc(df: DataFrame, group: str, value: str, name: str = "rank") -> Data
     ordered = counts.repartitionByRange(F.col(group), F.col(value).desc()).sortWithinPartitions(
         F.col(group), F.col(value).desc()
     )
-    # Partition ids follow the range order and positions follow the sort, so
-    # the slice is materialised once and both numbers stay fixed.
+    # Partition ids follow the range order and positions follow the sort.
+    # The (group, value, count) table, one row per distinct value, is
+    # written once so both uses below see the same ids and positions, even
+    # if range sampling would pick other bounds on a second evaluation.
     tagged = ordered.select(
         "*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_i")
     ).checkpoint()
