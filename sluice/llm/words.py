@@ -78,8 +78,15 @@ class Words:
         return mix(out)
 
 
-def words_of(texts: pa.StringArray) -> Words:
-    """Split every text into words; a null text has none."""
+#: Every ASCII character but letters and digits, for words without punctuation.
+PUNCTUATION = np.array([x < 128 and not chr(x).isalnum() for x in range(256)])
+
+
+def words_of(texts: pa.StringArray, space: np.ndarray = _SPACE) -> Words:
+    """Split every text into words; a null text has none.
+
+    ``space`` flags the bytes that separate words.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(offsets):
@@ -87,7 +94,7 @@ def words_of(texts: pa.StringArray) -> Words:
     low, high = int(offsets[0]), int(offsets[-1])
     raw = np.frombuffer(texts.buffers()[2], np.uint8)[low:high] if high > low else np.zeros(0, np.uint8)
     data, cuts = _LOWER[raw], offsets - low
-    inside = ~_SPACE[raw]
+    inside = ~space[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = np.append(inside, False)
