@@ -51,7 +51,8 @@ def _lines(leading: int, least_words: int):
             for k in range(leading):
                 leaf = mix(leaf + h[words.first[keep] + k])
             spread = mix(h + mix(np.arange(len(h), dtype=np.uint64) - words.first[words.row].astype(np.uint64)))
-            sums = np.concatenate([[0], np.cumsum(spread)]).astype(np.uint64)
+            sums = np.zeros(len(h) + 1, np.uint64)
+            np.cumsum(spread, out=sums[1:])
             whole = sums[words.first[keep + 1]] - sums[words.first[keep]]
             ids = np.repeat(np.arange(len(counts)), counts)[keep]
             number = (np.arange(sum(counts)) - np.repeat(np.cumsum(counts) - counts, counts))[keep]
