@@ -182,7 +182,23 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         order = F.array_sort(F.transform("known", lambda x: F.struct(rank(x), F.xxhash64(x["s"], F.lit(k)), x["s"].alias("s"))))
         return F.transform(F.slice(order, 1, length.cast("int")), lambda x: x["s"]).alias(f"prefix{k}")
 
-    return sets.join(known, "doc_id").where(length > 0).select("doc_id", "shingles", *map(prefix, range(ORDERS)))
+    return sets.join(known, "doc_id").where(length > 0).select(
+        "doc_id", "shingles", (n - F.size("known")).alias("own"), *map(prefix, range(ORDERS))
+    )
+
+
+def _possible(percent: int):
+    """Whether two keys ``a`` and ``b`` can be the first common shingle of a similar pair.
+
+    All that the sets share then stands at or after it, and neither holds the
+    other's ``own`` shingles, which no other set has.
+    """
+    a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    total = percent * (a("n") + b("n"))
+    return (
+        ((100 + percent) * a("left") >= total) & ((100 + percent) * b("left") >= total)
+        & (100 * (a("n") - a("own")) >= percent * (a("n") + b("own"))) & (100 * (b("n") - b("own")) >= percent * (b("n") + a("own")))
+    )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -199,7 +215,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Components of similar sets: ``id``, ``component``."""
     sets = stored(_prefixes(sets, percent), "prefixes")
-    keys = stored(sets.select("doc_id", F.size("shingles").alias("n"), F.explode("prefix0").alias("s")), "keys")
+    n = F.size("shingles")
+    keys = sets.select("doc_id", n.alias("n"), "own", F.posexplode("prefix0").alias("place", "s"))
+    keys = stored(keys.withColumn("left", F.col("n") - F.col("own") - F.col("place")).drop("place"), "keys")
     hubs = keys.groupBy("s").agg(F.min("doc_id").alias("hub"))
     nearest = (
         keys.join(hubs, "s").where("hub != doc_id").groupBy("doc_id", "hub").agg(F.count("*").alias("c"))
@@ -210,7 +228,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 
     labelled = stored(
         keys.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        .select("s", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")),
+        .select(*keys.columns, F.coalesce("component", "doc_id").alias("component")),
         "labelled",
     )
     mixed = (
@@ -223,7 +241,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     rest = a.join(
         b,
         (F.col("a.s") == F.col("b.s")) & (F.col("a.component") != F.col("b.component"))
-        & (100 * F.col("a.n") >= percent * F.col("b.n")) & (100 * F.col("b.n") >= percent * F.col("a.n"))
+        & _possible(percent)
         & ((F.col("b.component") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id"))),
     ).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
     more = stored(_verified(rest, sets, percent), "links")
