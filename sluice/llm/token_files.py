@@ -17,9 +17,12 @@ little-endian.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
+from collections import ChainMap
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,21 +32,23 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.scratch import stored
+from sluice.llm.scratch import shuffle_width, stored
 from sluice.llm.words import slices
 from sluice.session import read_table, scratch_root
 
 END_ID = 1
 INDEX_MAGIC, SEEK_MAGIC, SEEK_FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NO_ID = -(2**63)
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 800_000
+_EDGE = re.compile(rb"[.,](?<=[a-z].)(?=[ \n]|\Z)")
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
     This gives the ids of the whole text for tokenizers that drop white space
-    and never join characters across it.
+    and never join characters across it. If the tokenizer ignores case, and
+    splits off a full stop or comma, fewer different words remain to encode.
     """
 
     def __init__(self, path: str):
@@ -54,19 +59,35 @@ class WordEncoder:
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.type = np.dtype("<u2" if size <= 65_536 else "<u4")
         self.known: dict[bytes, bytes] = {}
+        ids = lambda x: self.tokenizer.encode(x, add_special_tokens=False).ids
+        self.plain = ids("Words") == ids("words") and all(ids("words" + c) == ids("words") + ids(c) for c in ".,")
+
+    def words(self, text: str | None) -> list[bytes]:
+        raw = (text or "").encode()
+        if self.plain and b"<|" not in raw:  # special tokens are matched as they stand
+            raw = _EDGE.sub(rb" \g<0>", raw.lower())
+        return raw.split()
+
+    def ids_of(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        found = self.tokenizer.encode_batch_fast([x.decode() for x in words], add_special_tokens=False)
+        return zip(words, (np.array(x.ids, self.type).tobytes() for x in found))
 
     def encode(self, texts: Iterable[str | None], end: int) -> Iterator[bytes]:
         """The packed ids of each text, followed by ``end``; null counts as empty."""
-        words = [(x or "").encode().split() for x in texts]
-        new = list(set().union(*words).difference(self.known))
-        if len(self.known) + len(new) > _CACHED_WORDS:
-            self.known = {}
-            new = list(set().union(*words))
-        found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(x.ids, self.type).tobytes() for x in found)))
+        texts = [self.words(x) for x in texts]
+        new = list(set().union(*texts).difference(self.known))
+        room = max(0, _CACHED_WORDS - len(self.known))
+        self.known.update(self.ids_of(new[:room]))
+        known = self.known if len(new) <= room else ChainMap(self.known, dict(self.ids_of(new[room:])))
         last = np.array([end], self.type).tobytes()
-        for each in words:
-            yield b"".join(map(self.known.__getitem__, each)) + last
+        for words in texts:
+            yield b"".join(map(known.__getitem__, words)) + last
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process."""
+    return WordEncoder(path)
 
 
 def write_file(out, documents: Iterable[tuple[int | None, bytes]], width: int) -> tuple[int, int]:
@@ -134,7 +155,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = END_ID
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first = WordEncoder(tokenizer), []
+        encoder, first = _encoder(tokenizer), []
 
         def documents():
             for batch in slices(batches):
@@ -194,7 +215,7 @@ def read_tokens(files: DataFrame, wanted: list[int] | None = None) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
 
-    each = files.select("file", "start").repartition(F.col("file"))
+    each = files.select("file", "start").repartition(shuffle_width(files.sparkSession), "file")
     return each.mapInArrow(read, "doc_id bigint, start bigint, ids binary")
 
 
