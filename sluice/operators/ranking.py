@@ -22,6 +22,9 @@ def rank_desc(df: DataFrame, group: str, value: str, name: str = "rank") -> Data
     Null values rank last, as in ``rank()`` over a descending order.
     """
     scratch_root(df.sparkSession)
+    # Ranks come back by equality with the values. Sums of doubles can differ in
+    # the last digit when computed again, so both sides read the same stored rows.
+    df = df.checkpoint()
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
     ordered = counts.repartitionByRange(F.col(group), F.col(value).desc()).sortWithinPartitions(
         F.col(group), F.col(value).desc()

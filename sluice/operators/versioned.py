@@ -79,10 +79,12 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.history_path = f"{self.path}/history"
         self._history_glob = f"{self.history_path}/*"
-        # History rows this writer has committed or read; one writer at a
-        # time means they stay valid, which saves a history scan per step.
+        # Committed history rows never change, so they are kept once read.
+        # Others may have committed newer versions since, so the latest one
+        # is looked up on every use, from the last one known onward.
         self._known: dict[int, Row] = {}
         self._latest: int | None = None
+        self._labels: set[str] | None = None
 
     # ------------------------------------------------------------ metadata
     @classmethod
@@ -122,7 +124,25 @@ class VersionedTable:
             .orderBy(F.desc("version"))
         )
 
+    def _committed(self, version: int) -> Row | None:
+        """The history row of one version, or None while it has none."""
+        try:
+            rows = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.history_path}/{version:012d}").take(1)
+        except AnalysisException:
+            return None
+        return rows[0] if rows else None
+
+    def _remember(self, row: Row) -> None:
+        self._known[int(row.version)] = row
+        label = (row.parameters or {}).get("batch")
+        if self._labels is not None and label is not None:
+            self._labels.add(label)
+
     def _entry(self, version: int | None = None) -> Row:
+        if version is None and self._latest is not None:
+            while newer := self._committed(self._latest + 1):
+                self._remember(newer)
+                self._latest += 1
         wanted = self._latest if version is None else int(version)
         if wanted is not None and wanted in self._known:
             return self._known[wanted]
@@ -172,7 +192,7 @@ class VersionedTable:
         files = (
             self.spark.read.format("binaryFile")
             .option("pathGlobFilter", "*.parquet")
-            .load(*entry.batches)
+            .load(list(entry.batches))
             .select("length")
         )
         return files.agg(
@@ -323,9 +343,17 @@ class VersionedTable:
         return len(entry.batches) - 1
 
     def applied(self, label: str) -> bool:
-        """True when a batch with this label has been committed."""
-        hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self._history_glob)
-        return len(hist.where(F.col("parameters")["batch"] == label).take(1)) > 0
+        """True when a batch with this label has been committed. The labels,
+        one short text per merge, are read once and then kept up to date, so a
+        stream's triggers don't scan the history each time."""
+        if self._labels is None:
+            self._entry()
+            hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self._history_glob)
+            labels = hist.select(F.col("parameters")["batch"].alias("label")).where("label is not null")
+            self._labels = {r.label for r in labels.collect()}
+        else:
+            self._entry()
+        return label in self._labels
 
     def replace_with(self, df: DataFrame, operation: str, parameters: Mapping[str, str] | None = None) -> int:
         """Write ``df`` (same columns) as the next version's full contents."""
@@ -352,7 +380,8 @@ class VersionedTable:
         batch = self.write_batch(new, version)
         rows = self.count_batch(batch, schema)
         if count_removed:
-            rows_changed = entry.num_rows - rows
+            before = self.read(int(entry.version)).count() if entry.num_rows is None else entry.num_rows
+            rows_changed = before - rows
         self._commit(version, operation, [batch], schema, num_rows=rows,
                      rows_changed=rows_changed, parameters=parameters)
         return version
@@ -367,8 +396,14 @@ class VersionedTable:
         )
         # One folder per version number, created only if absent: a second
         # writer committing the same number fails instead of forking history.
-        self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.history_path}/{int(version):012d}"
-        )
-        self._known[int(version)] = Row(**dict(zip(HISTORY_SCHEMA.fieldNames(), row)))
+        # A folder without a row is left from a commit that died, and is filled.
+        commit = self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write
+        folder = f"{self.history_path}/{int(version):012d}"
+        try:
+            commit.mode("errorifexists").parquet(folder)
+        except AnalysisException:
+            if self._committed(int(version)) is not None:
+                raise
+            commit.mode("append").parquet(folder)
+        self._remember(Row(**dict(zip(HISTORY_SCHEMA.fieldNames(), row))))
         self._latest = int(version)

@@ -180,8 +180,8 @@ def messy_debt_csv_ingest(
 
 
 def debt_csv_header_read(spark: SparkSession, path: str) -> DataFrame:
-    """Debt files read with each file's first line as its header, all text,
-    without removing any extra line: shows the raw shape of a delivery. A
-    file whose extra line comes first loses that line as its header and
-    keeps the real header as a row. ``path`` is one file or a folder."""
+    """One debt file read with its first line as header, all text, without
+    removing any extra line: shows the raw shape of a delivery. If the extra
+    line comes first, it becomes the header and the real header is a row.
+    Files differ in their first line, so ``path`` names a single file."""
     return csv_scan_header(spark, path)

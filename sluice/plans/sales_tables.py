@@ -100,25 +100,19 @@ def merge_daily_extracts(
 ) -> int:
     """Merge daily extracts (rows tagged with their ``day``) into a keyed
     table: per key the row greatest in ``order`` wins, whether stored or
-    new. Days already merged are skipped, so rerunning a day is harmless.
+    new. Merging a day again changes nothing, unless rows of that day have
+    arrived since; those are merged.
 
     Because "greatest wins" is a total order, merging several days in one
     job yields exactly the table that merging them one day at a time would;
-    pending days are merged together, in one shuffle on the key.
+    the given days are merged together, in one shuffle on the key.
     """
-    applied = set()
-    for row in table.history().select(F.col("parameters")["days"].alias("d")).collect():
-        if row.d:
-            applied.update(row.d.split(","))
-    days = sorted(r[0].isoformat() for r in extracts.select(day).distinct().collect())
-    pending = [d for d in days if d not in applied]
-    if not pending:
-        return table.current_version()
-    batch = extracts.where(F.col(day).cast("string").isin(pending)).drop(day)
+    days = sorted(r[0].isoformat() for r in extracts.select(day).where(F.col(day).isNotNull()).distinct().collect())
+    batch = extracts.drop(day)
     columns = table.schema.fieldNames()
     combined = table.read().unionByName(batch.select(*columns))
     return table.replace_with(
-        latest_per_key(combined, list(keys), list(order)), "MERGE", {"days": ",".join(pending)}
+        latest_per_key(combined, list(keys), list(order)), "MERGE", {"days": ",".join(days)}
     )
 
 

@@ -65,7 +65,8 @@ def test_day_by_day_merge_equals_one_merge(spark, small_dir):
     st.merge_daily_extracts(daily, some)
     v = daily.current_version()
     st.merge_daily_extracts(daily, some.where(F.col("load_day") == days[0]))
-    assert daily.current_version() == v  # a rerun of a merged day is skipped
+    assert daily.current_version() == v + 1
+    assert sorted(map(str, daily.read().collect())) == sorted(map(str, daily.read(v).collect()))  # a rerun changes nothing
     assert sorted(one.read().collect()) == sorted(daily.read().collect())
     assert isinstance(days[0], date)
 
@@ -77,3 +78,28 @@ def test_day_by_day_merge_equals_one_merge(spark, small_dir):
 ], ids=["export", "zorder", "upsert"])
 def test_odd_rows_match_duckdb(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
+def test_rows_that_arrive_after_their_day_was_merged_are_merged(spark, small_dir):
+    extracts = read_table(spark, small_dir, "reseller_sales").withColumn("load_day", F.to_date("loaded_at"))
+    day = extracts.agg(F.min("load_day")).first()[0]
+    rows = extracts.where(F.col("load_day") == day)
+    table = VersionedTable.create(spark, new_workspace(spark, "late").folder("t"), rows.drop("load_day").schema)
+    st.merge_daily_extracts(table, rows)
+    late = rows.limit(1).withColumn("sales_order_number", F.lit("late order"))
+    st.merge_daily_extracts(table, rows.unionByName(late))
+    assert table.read().where("sales_order_number = 'late order'").count() == 1
+
+
+def test_ranks_survive_another_partitioning_of_the_sums(spark, sf_dir):
+    from sluice.plans.sales import reseller_revenue_rank_by_year
+
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    ranked = reseller_revenue_rank_by_year(spark, sf_dir)
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "37")
+        assert ranked.where("rank is null").count() == 0 < ranked.count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
