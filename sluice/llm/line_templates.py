@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.scratch import stored
+from sluice.llm.scratch import BROADCAST_ROWS, small_side, stored
 from sluice.llm.words import mix, slices, words_of
 from sluice.session import read_table
 
@@ -73,7 +73,8 @@ def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, agr
     # Equal lines combine before the shuffle. A leaf can only matter if enough lines reach it.
     places = stored(lines.select("row", "doc_id", "line", "leaf", "whole"), "lines")
     busy = places.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents).select("leaf")
-    busy = stored(busy, "leaves")
+    busy = small_side(stored(busy, "leaves"))
+    places = places.join(busy, "leaf", "left_semi")
     distinct = stored(
         lines.select("leaf", "whole", "words").join(busy, "leaf", "left_semi").groupBy("leaf", "whole").agg(F.first("words").alias("words")), "distinct"
     )
@@ -93,7 +94,7 @@ def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, agr
         found.groupBy("leaf", "template", "doc_id").agg(F.lit(1).alias("one")).groupBy("leaf", "template")
         .agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper")).where(F.col("documents") >= least_documents)
     )
-    return found.join(often, ["leaf", "template"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).select("row", "line")
+    return found.join(small_side(stored(often, "templates")), ["leaf", "template"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).select("row", "line")
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, agreement: float = AGREEMENT) -> DataFrame:
@@ -109,9 +110,12 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
         F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")
     )
     dropped = recurring_lines(numbered, least_documents, agreement).groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("dropped"))
+    dropped = stored(dropped, "dropped")
+    if (dropped.agg(F.sum(F.size("dropped"))).first()[0] or 0) <= BROADCAST_ROWS:
+        dropped = F.broadcast(dropped)
     all_lines = F.split("text", "\n", -1)
     kept = F.filter(all_lines, lambda x, i: ~F.array_contains("dropped", i))
-    return numbered.join(stored(dropped, "dropped"), "row", "left").select(
+    return numbered.join(dropped, "row", "left").select(
         "doc_id", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(all_lines)).alias("n_lines"),
         F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"),
