@@ -28,7 +28,7 @@ def resolve_chains(
     """For each node: the top of its chain, the steps to it, and how it ends.
 
     ``edges`` has one row per node. A chain ends at a *root* (parent equals
-    ``root_parent``), is *broken* by a parent that is not a node (its top
+    ``root_parent``), is *broken* by a parent that is null or not a node (its top
     is then the last node before the break), or is a *cycle* when it
     returns to a node already on it. Output columns: ``node``, ``parent``,
     ``top``, ``depth`` (steps to ``top``), ``ends`` (root, broken or
@@ -45,7 +45,7 @@ def resolve_chains(
     total = nodes.count()
 
     start = nodes.join(ids, nodes["parent"] == ids["known"], "left")
-    is_root = F.col("parent") == F.lit(root_parent)
+    is_root = F.col("parent").eqNullSafe(F.lit(root_parent))
     missing = F.col("known").isNull() & ~is_root
     state = start.select(
         "node",

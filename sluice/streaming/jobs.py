@@ -95,8 +95,8 @@ def stream_complete_sink(df: DataFrame, table: str, checkpoint: str,
                          state_partitions: int | None = None) -> StreamingQuery:
     """Replace ``table`` with the full current result after every trigger.
 
-    Overwriting is safe to replay; readers see either the old or the new
-    table once a write commits.
+    Overwriting is safe to replay. The old table is dropped before the new
+    one is written, so a reader can find no table in between and should retry.
     """
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").format("parquet").saveAsTable(table)

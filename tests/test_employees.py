@@ -214,3 +214,11 @@ def test_roots_cover_every_employee_reaching_them(spark, sf_dir):
     roots = chains.where("manager_id = 0").select("employee_id")
     covered = rollup.join(roots, "employee_id").agg(F.sum(F.col("all_reports") + 1)).first()[0]
     assert covered == chains.where(F.col("level").isNotNull()).count()
+
+
+def test_null_parent_breaks_the_chain(spark):
+    from sluice.operators.hierarchy import resolve_chains
+    edges = spark.createDataFrame([(1, None), (2, 1)], "employee_id int, manager_id int")
+    assert {r.node: (r.top, r.depth, r.ends) for r in resolve_chains(edges).collect()} == {
+        1: (1, 0, "broken"), 2: (1, 1, "broken"),
+    }

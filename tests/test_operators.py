@@ -124,7 +124,9 @@ def test_jdbc_url_and_registered_table(spark):
     jdbc.jdbc_write(spark.range(20).withColumn("s", F.lit("x")), url, "APP.NUMS")
     with pytest.raises(Exception):
         jdbc.jdbc_write(spark.range(3), url, "APP.NUMS")
-    local = jdbc.jdbc_register_table(spark, ws.table("nums"), url, "APP.NUMS")
+    # Made-up credentials with characters that end a SQL string.
+    odd = {"user": "app", "password": "it's a \\ test"}
+    local = jdbc.jdbc_register_table(spark, ws.table("nums"), url, "APP.NUMS", odd)
     assert local.count() == 20
     sliced = jdbc.jdbc_read_table(spark, url, "APP.NUMS", partition_column="id", num_partitions=4)
     assert sliced.rdd.getNumPartitions() == 4 and sliced.count() == 20
