@@ -139,28 +139,6 @@ def stream_keyed_merge(
     return _start(df.sparkSession, writer, trigger, state_partitions)
 
 
-def stream_replace_groups(
-    df: DataFrame, target: VersionedTable, keys: Sequence[str], checkpoint: str,
-    trigger: str | None = "1 second", state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Publish an aggregate in update mode: each trigger writes only the
-    groups whose values changed, replacing their old rows in the target."""
-    columns = target.schema.fieldNames()
-
-    def replace(batch: DataFrame, epoch_id: int) -> None:
-        label = f"{checkpoint}#{epoch_id}"
-        if batch.isEmpty() or target.applied(label):
-            return
-        changed = batch.select(*columns)
-        kept = target.read().join(changed.select(*keys), list(keys), "left_anti")
-        target.replace_with(kept.unionByName(changed), "MERGE", {"batch": label})
-
-    writer = df.writeStream.outputMode("update").foreachBatch(replace).option(
-        "checkpointLocation", checkpoint
-    )
-    return _start(df.sparkSession, writer, trigger, state_partitions)
-
-
 def stream_file_sink(df: DataFrame, path: str, checkpoint: str,
                      trigger: str | None = "1 second",
                      state_partitions: int | None = None) -> StreamingQuery:

@@ -127,3 +127,18 @@ def test_group_count_equals_batch_count(spark):
     got = sorted((r.k or "", r.total) for r in spark.table(target).collect())
     batch = sorted((r.k or "", r["count"]) for r in spark.table(table).groupBy("k").count().collect())
     assert got == batch == [("", 2), ("a", 2), ("a ", 1)]
+
+
+def test_each_trigger_writes_only_the_changed_groups(spark):
+    ws = new_workspace(spark, "st_brands")
+    table = _source(spark, ws, [("a", None, 1.0, 0), ("b", None, 5.0, 0)])
+    schema = "k string, parts bigint, min_price double, max_price double, avg_price double"
+    target = VersionedTable.create(spark, ws.folder("stats"), spark.createDataFrame([], schema).schema)
+    stats = jobs.brand_price_stats(jobs.stream_table_source(spark, table), "k", "v")
+    q = jobs.stream_keyed_merge(stats, target, ["k"], ["parts"], ws.folder("ck"), "update", FAST, layout="append")
+    q.processAllAvailable()
+    _append(spark, table, [("a", None, 3.0, 1)])
+    q.processAllAvailable()
+    q.stop()
+    assert [r.rows_changed for r in target.history().collect()] == [1, 2, 0]
+    assert sorted(map(tuple, target.read().collect())) == [("a", 2, 1.0, 3.0, 2.0), ("b", 1, 5.0, 5.0, 5.0)]
