@@ -105,8 +105,3 @@ def cluster_frame(df: DataFrame, columns: Sequence[str], num_files: int) -> Data
         .sortWithinPartitions("__z")
         .drop("__z")
     )
-
-
-def compact_frame(df: DataFrame, num_files: int) -> DataFrame:
-    """The same rows spread evenly over ``num_files`` partitions."""
-    return df.repartition(num_files)

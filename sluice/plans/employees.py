@@ -349,14 +349,55 @@ def employee_cdc_merge(
     deletes, so merging the feed again, or in batches split by change_id,
     yields the same table.
     """
+    state, version = _with_feed_merged(spark, source_dir, workspace or new_workspace(spark, "employee_cdc"))
+    return merge.visible(state.read(version))
+
+
+def _with_feed_merged(spark: SparkSession, source_dir: str, ws: Workspace) -> tuple[VersionedTable, int]:
+    """The employees before the change feed as version 0, and the version after it."""
     raw = _employees(spark, source_dir)
     updates = read_table(spark, source_dir, "employee_updates")
-    ws = workspace or new_workspace(spark, "employee_cdc")
     state = VersionedTable.create_from(spark, ws.folder("employees_state"), merge.as_change_state(start_rows(raw)))
     changes = merge.changes_as_state(typed_changes(updates), COLUMNS)
     merged = merge.apply_changes(state.read(), changes, "employee_id")
-    version = state.replace_with(merged, "MERGE", {"feed": "employee_updates"})
-    return merge.visible(state.read(version))
+    return state, state.replace_with(merged, "MERGE", {"feed": "employee_updates"})
+
+
+_DIFFERING_SQL = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in sorted(COLUMNS[1:]))
+EMPLOYEE_VERSION_DIFF_SQL = f"""
+WITH a AS (SELECT DISTINCT * FROM ({TYPED_SQL} FROM employees)), b AS ({EMPLOYEE_CDC_MERGE_SQL}),
+d AS (
+  SELECT coalesce(a.employee_id, b.employee_id) AS employee_id,
+         CASE WHEN a.employee_id IS NULL THEN 'inserted' WHEN b.employee_id IS NULL THEN 'deleted' ELSE 'updated' END AS change,
+         list_filter([{_DIFFERING_SQL}], lambda c: c IS NOT NULL) AS differing,
+         a.salary AS old_salary, b.salary AS new_salary
+  FROM a FULL JOIN b ON a.employee_id = b.employee_id)
+SELECT employee_id, change, CASE WHEN change = 'updated' THEN differing END AS changed_columns, old_salary, new_salary
+FROM d WHERE change <> 'updated' OR len(differing) > 0
+"""
+
+
+def version_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Rows that two versions of a table don't share, matched by ``key``:
+    ``key``, ``change`` (inserted, deleted or updated), ``changed_columns``
+    (sorted, only for updates) and both rows as the structs ``old`` and ``new``."""
+    rows = lambda df, name: df.select(key, F.struct(*df.columns).alias(name))
+    both = rows(old, "old").join(rows(new, "new"), key, "full")
+    differs = lambda c: F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c))
+    changed = F.filter(F.array(*[differs(c) for c in sorted(old.columns) if c != key]), lambda c: c.isNotNull())
+    change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted").when(F.size(changed) > 0, "updated")
+    return both.withColumn("change", change).where("change is not null").select(
+        key, "change", F.when(F.col("change") == "updated", changed).alias("changed_columns"), "old", "new"
+    )
+
+
+def employee_version_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who the change feed added, removed or changed, in which columns, with both salaries."""
+    state, after = _with_feed_merged(spark, source_dir, new_workspace(spark, "employee_diff"))
+    return version_diff(merge.visible(state.read(0)), merge.visible(state.read(after)), "employee_id").select(
+        "employee_id", "change", "changed_columns",
+        F.col("old.salary").alias("old_salary"), F.col("new.salary").alias("new_salary"),
+    )
 
 
 def employee_scd2_history(

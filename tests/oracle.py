@@ -31,7 +31,7 @@ def _normalise(pdf: pd.DataFrame) -> pd.DataFrame:
                 and not isinstance(s.dropna().iloc[0], pd.Timestamp):
             out[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif s.dtype == object and len(s.dropna()) and isinstance(s.dropna().iloc[0], (list, np.ndarray)):
-            out[c] = s.map(lambda v: None if v is None else tuple(v))
+            out[c] = s.map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else None)
     return out
 
 

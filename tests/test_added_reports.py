@@ -1,16 +1,18 @@
-"""Reports beyond the core set: currency revenue, yearly extremes, late rows."""
+"""Reports on currencies, yearly extremes, late rows and changed employees."""
 
 from __future__ import annotations
 
 import pytest
 
-from sluice.plans import parts, reservoir, sales
+from sluice.plans import employees, parts, reservoir, sales
 from tests.oracle import assert_matches_sql
 
 CASES = [
     (sales.reseller_currency_revenue, sales.RESELLER_CURRENCY_REVENUE_SQL),
     (reservoir.reservoir_yearly_extremes, reservoir.RESERVOIR_YEARLY_EXTREMES_SQL),
     (parts.parts_late_arrivals_report, parts.PARTS_LATE_ARRIVALS_REPORT_SQL),
+    (sales.reseller_revenue_in_usd, sales.RESELLER_REVENUE_IN_USD_SQL),
+    (employees.employee_version_diff, employees.EMPLOYEE_VERSION_DIFF_SQL),
 ]
 
 
@@ -22,3 +24,8 @@ def test_matches_duckdb(spark, sf_dir, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows_match_duckdb(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
+def test_a_version_does_not_differ_from_itself(spark, sf_dir):
+    rows = employees.start_rows(spark.read.parquet(f"{sf_dir}/employees.parquet"))
+    assert employees.version_diff(rows, rows, "employee_id").isEmpty()
