@@ -40,6 +40,7 @@ END_ID = 1
 INDEX_MAGIC, SEEK_MAGIC, SEEK_FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NO_ID = -(2**63)
 _CACHED_WORDS = 800_000
+_WORDS_AT_ONCE = 10_000
 _EDGE = re.compile(rb"[.,](?<=[a-z].)(?=[ \n]|\Z)")
 
 
@@ -69,8 +70,10 @@ class WordEncoder:
         return raw.split()
 
     def ids_of(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        found = self.tokenizer.encode_batch_fast([x.decode() for x in words], add_special_tokens=False)
-        return zip(words, (np.array(x.ids, self.type).tobytes() for x in found))
+        for k in range(0, len(words), _WORDS_AT_ONCE):  # encodings are bulky, so few exist at a time
+            part = words[k : k + _WORDS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)
+            yield from zip(part, (np.array(x.ids, self.type).tobytes() for x in found))
 
     def encode(self, texts: Iterable[str | None], end: int) -> Iterator[bytes]:
         """The packed ids of each text, followed by ``end``; null counts as empty."""
