@@ -1,12 +1,13 @@
-"""A language model in one bounded filter, and the scores it gives to texts.
+"""A language model in the parts of a filter, and the scores it gives to texts.
 
 Counts of words and word pairs are gathered over all training texts. A
 log-frequency Bloom filter keeps them: a count is rounded down to a level, and
 a word or pair of level q is inserted q times, once under each number from 1
 to q. A reader finds the level by probing with 1, 2, 3 ... until a probe fails.
-The filter has a fixed largest size, so it can be broadcast for any corpus. If
-more n-grams occur than fit, those with the lowest levels are left out and
-count as unseen.
+The filter has one part for each range of hashes, and a part has room for all
+that was counted in its range. More text makes more parts, not larger ones.
+Texts are scored in chunks. Each chunk sends its different words and pairs to
+the parts that may hold them, and gets their levels back.
 
 The probability of word w after word v is smoothed towards that of w alone:
 ``(c(v w) + m P(w)) / (c(v) + m)`` with ``P(w) = (c(w) + 0.1) / (N + 0.1 (V + 1))``.
@@ -70,9 +71,31 @@ def _counted(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x[at], np.diff(np.append(at, len(x)))
 
 
-def _count_chunks(ranges: int):
+def _bounds(keys: np.ndarray, ranges: int) -> list[int]:
+    """Where each hash range begins in sorted keys, and the end."""
     cuts = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
+    return [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
+
+
+def _planes(x: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, which compresses better."""
+    return x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
 
+
+def _keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_from_planes(data, np.uint64), dtype=np.uint64)
+
+
+def _count_chunks(ranges: int):
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: list[np.ndarray] = []
         pairs: list[np.ndarray] = []
@@ -89,8 +112,8 @@ def _count_chunks(ranges: int):
     def flush(words, pairs):
         parts = []
         for values, counts in (_counted(words), _counted(pairs)):
-            ends = [0, *np.searchsorted(values, cuts), len(values)]
-            parts.append([(values[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for a, b in zip(ends[:-1], ends[1:])])
+            ends = _bounds(values, ranges)
+            parts.append([(_packed_keys(values[a:b]), counts[a:b].astype(np.uint32).tobytes()) for a, b in zip(ends[:-1], ends[1:])])
         for k, (w, p) in enumerate(zip(*parts)):
             yield pa.RecordBatch.from_pydict({"range": pa.array([k], pa.int32()), "words": [w[0]], "word_counts": [w[1]], "pairs": [p[0]], "pair_counts": [p[1]]})
 
@@ -98,7 +121,7 @@ def _count_chunks(ranges: int):
 
 
 def _total(rows: pa.Table, values: str, counts: str) -> tuple[np.ndarray, np.ndarray]:
-    x = np.concatenate([np.frombuffer(v, np.uint64) for v in rows.column(values).to_pylist()])
+    x = np.concatenate([_keys(v) for v in rows.column(values).to_pylist()])
     c = np.concatenate([np.frombuffer(v, np.uint32) for v in rows.column(counts).to_pylist()]).astype(np.int64)
     order = np.argsort(x)
     x, c = x[order], c[order]
@@ -111,23 +134,30 @@ def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
     pairs, pair_counts = _total(rows, "pairs", "pair_counts")
     often = pair_counts >= LEAST_PAIRS
     pairs, pair_counts = pairs[often], pair_counts[often]
-    histogram = lambda c: np.bincount(level(c), minlength=160)[:160].tolist() if len(c) else [0] * 160
+    keys, levels = np.concatenate([words, pairs]), level(np.concatenate([word_counts, pair_counts]))
     return pa.table({
         "range": pa.array([key[0].as_py()], pa.int32()), "total": [int(word_counts.sum())],
         "words": [words.tobytes()], "word_counts": [word_counts.tobytes()],
-        "pairs": [pairs.tobytes()], "pair_counts": [pair_counts.tobytes()],
-        "word_levels": [histogram(word_counts)], "pair_levels": [histogram(pair_counts)],
+        "word_levels": [np.bincount(level(word_counts), minlength=160)[:160].tolist()],
+        "bits": [Filter.of(keys, levels, BITS_PER_INSERT * int(levels.sum())).bits.tobytes()],
     })
 
 
 @dataclass
 class Filter:
-    """A log-frequency Bloom filter made of one equal segment for each hash range."""
+    """A log-frequency Bloom filter, or the part of one for a range of hashes."""
 
     bits: np.ndarray
-    ranges: int
-    segment: int
-    least: int
+
+    @classmethod
+    def of(cls, keys: np.ndarray, levels: np.ndarray, size: int) -> Filter:
+        """Insert every key as often as its level says; ``size`` is in bits."""
+        bits = np.zeros(max(64, -(-size // 8) * 8), bool)
+        for q in range(1, int(levels.max(initial=0)) + 1):
+            keys, levels = keys[levels >= q], levels[levels >= q]
+            for k in range(PROBES):
+                bits[place(keys, q, k, len(bits))] = True
+        return cls(np.packbits(bits, bitorder="little"))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, 0 if absent; the highest probe that holds."""
@@ -136,84 +166,117 @@ class Filter:
         q = 1
         while len(at):
             for k in range(PROBES):
-                bit = segment_of(keys, self.ranges) * self.segment + place(keys, q, k, self.segment)
+                bit = place(keys, q, k, 8 * len(self.bits))
                 hit = (self.bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
                 at, keys = at[hit], keys[hit]
             found[at] = q
             q += 1
-        found[found < self.least] = 0
         return found
 
 
-def segment_of(keys: np.ndarray, ranges: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+def place(keys: np.ndarray, q: int, k: int, size: int) -> np.ndarray:
+    """The k-th bit of a key's q-th insertion."""
+    return ((mix(keys, PROBES * q + k) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts by the chunk: their tokens as numbers in a list of the chunk's different words, most frequent first."""
+    def flush(held: list[tuple]) -> pa.RecordBatch:
+        ids, flags, lengths, tokens = zip(*held)
+        words, inverse, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+        order = np.argsort(-counts)
+        number = np.empty(len(words), np.uint32)
+        number[order] = np.arange(len(words), dtype=np.uint32)
+        whole = lambda parts: pa.array([pa.concat_arrays(parts).to_pylist()], pa.list_(parts[0].type))
+        return pa.RecordBatch.from_arrays([
+            whole(ids), whole(flags), whole([pa.array(x, pa.int64()) for x in lengths]), pa.array([words[order].tobytes()]),
+            pa.array([pa.compress(_planes(number[inverse]), codec="zstd", asbytes=True)]),
+        ], ["doc_ids", "held_out", "lengths", "words", "numbers"])
 
-def place(keys: np.ndarray, q: int, k: int, segment: int) -> np.ndarray:
-    """The k-th bit of a key's q-th insertion, within its segment."""
-    return ((mix(keys, PROBES * q + k) >> np.uint64(32)) * np.uint64(segment) >> np.uint64(32)).astype(np.int64)
+    held, n = [], 0
+    for batch in slices(batches):
+        tokens, first = tokens_of(batch.column("text"))
+        held.append((batch.column("doc_id"), batch.column("held_out"), np.diff(first), tokens))
+        n += len(tokens)
+        if n >= _CHUNK_WORDS:
+            yield flush(held)
+            held, n = [], 0
+    if held:
+        yield flush(held)
 
 
-def _segments(segment: int, least: int):
-    """Fill one segment for each range of counted n-grams."""
+def _tokens_of_chunk(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's different words, the number of each token's word, and each text's first token."""
+    first = np.concatenate([[0], np.cumsum(row["lengths"])])
+    numbers = _from_planes(pa.decompress(row["numbers"], 4 * int(first[-1]), codec="zstd", asbytes=True), np.uint32)
+    return np.frombuffer(row["words"], np.uint64), numbers, first
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (x for batch in batches for x in batch.to_pylist()):
-            bits = np.zeros(segment, bool)
-            for keys, counts in (("words", "word_counts"), ("pairs", "pair_counts")):
-                x, levels = np.frombuffer(row[keys], np.uint64), level(np.frombuffer(row[counts], np.int64))
-                x, levels = x[levels >= least], levels[levels >= least]
-                for q in range(1, int(levels.max(initial=0)) + 1):
-                    x, levels = x[levels >= q], levels[levels >= q]
-                    for k in range(PROBES):
-                        bits[place(x, q, k, segment)] = True
-            yield pa.RecordBatch.from_pydict({"range": pa.array([row["range"]], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    return fill
+def _probes(ranges: int):
+    """The different words and pairs of each chunk, by the part of the filter that may hold them."""
+
+    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (x for batch in batches for k in range(batch.num_rows) for x in batch.slice(k, 1).to_pylist()):
+            words, numbers, _ = _tokens_of_chunk(row)
+            keys = np.unique(np.concatenate([words, pairs_of(words[numbers])]))
+            ends = _bounds(keys, ranges)
+            for k, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
+                yield pa.RecordBatch.from_pydict({"range": pa.array([k], pa.int32()), "chunk": [row["chunk"]], "keys": [_packed_keys(keys[a:b])]})
+
+    return probes
+
+
+def _answer(asked: pa.Table, part: pa.Table) -> pa.Table:
+    """The levels of all keys that were sent to one part of the filter."""
+    held = Filter(np.frombuffer(part.column("bits")[0].as_py() if len(part) else bytes(8), np.uint8))
+    levels = [held.find(_keys(x.as_py())).astype(np.uint8).tobytes() for x in asked.column("keys")]
+    return pa.table({"range": asked.column("range"), "chunk": asked.column("chunk"), "levels": pa.array(levels, pa.binary())})
 
 
 @dataclass
 class Model:
-    """What every task needs to score a text; its size is bounded by ``fit``."""
+    """What every task needs to score a text besides the levels; its size is bounded by ``fit``."""
 
-    filter: Filter
     common: np.ndarray
     common_counts: np.ndarray
     total: int
     distinct: int
     prior: float
 
-    def score(self, batch: pa.RecordBatch) -> list:
+    def score(self, chunk: dict, levels: np.ndarray) -> list:
         """Per text: tokens, sum over common words of log10(count + 0.1), how many
-        these are, the other words' hashes, and the smoothed score."""
-        tokens, first = tokens_of(batch.column("text"))
-        unique, inverse = np.unique(tokens, return_inverse=True)
+        these are, the other words' hashes, and the smoothed score.
+
+        ``levels`` belong to the chunk's different words and pairs in order of their hashes.
+        """
+        unique, numbers, first = _tokens_of_chunk(chunk)
+        tokens = unique[numbers]
         at = np.minimum(np.searchsorted(self.common, unique), max(len(self.common) - 1, 0))
         known = self.common[at] == unique if len(self.common) else np.zeros(len(unique), bool)
         logs = np.where(known, np.log10(np.where(known, self.common_counts[at] if len(self.common) else 0, 0) + 0.1), 0.0)
 
-        levels = self.filter.find(unique)
+        levels = levels[np.unique(np.concatenate([unique, pairs_of(tokens)]), return_inverse=True)[1]].astype(np.int64)
+        levels, both = levels[: len(unique)], levels[len(unique) :]
         low = np.where(levels > 0, STEP ** (levels - 1.0), 0.0)
         high = np.where(levels > 0, STEP ** levels.astype(float), 0.0)
         alone = (low + 0.1) / (self.total + 0.1 * (self.distinct + 1))
-        before = np.concatenate([[np.searchsorted(unique, END)], inverse[:-1]])
-        both = self.filter.find(pairs_of(tokens))
+        before = np.concatenate([numbers[-1:], numbers[:-1]])  # the last token is an end
         count = np.where(both > 0, STEP ** (both - 1.0), 0.0)
-        score = np.log10((np.minimum(count, high[before]) + self.prior * alone[inverse]) / (high[before] + self.prior))
+        score = np.log10((np.minimum(count, high[before]) + self.prior * alone[numbers]) / (high[before] + self.prior))
 
         starts = first[:-1]
-        is_known = known[inverse]
+        is_known = known[numbers]
         rare = np.flatnonzero(~is_known)
         bounds = np.searchsorted(rare, first)
         hashes = tokens[rare].view(np.int64)
         return [
-            np.diff(first), np.add.reduceat(logs[inverse], starts), np.add.reduceat(is_known.astype(np.int64), starts),
+            np.diff(first), np.add.reduceat(logs[numbers], starts), np.add.reduceat(is_known.astype(np.int64), starts),
             pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes)), np.add.reduceat(score, starts),
         ]
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """Counts of all words, and of pairs seen twice or more, packed by hash range."""
+    """Counts of all words, and the part of the filter with words and pairs, for each hash range."""
     characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     ranges = max(1, math.ceil(characters / 6 / _RANGE_WORDS))
     packed = texts.select("text").mapInArrow(
@@ -222,33 +285,21 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return stored(
         packed.groupBy("range").applyInArrow(
             _add_up,
-            "range int, total bigint, words binary, word_counts binary, pairs binary, pair_counts binary, "
-            "word_levels array<bigint>, pair_levels array<bigint>",
+            "range int, total bigint, words binary, word_counts binary, word_levels array<bigint>, bits binary",
         ),
         "ngram-counts",
     )
 
 
-def fit(counts: DataFrame, filter_bytes: int = 16 << 20, common_words: int = 500_000, prior: float = 300.0) -> Model:
-    """Build the filter and the list of common words from ``count_ngrams``.
+def fit(counts: DataFrame, common_words: int = 500_000, prior: float = 300.0) -> Model:
+    """Gather totals and the list of common words from ``count_ngrams``.
 
-    ``filter_bytes`` and ``common_words`` bound what is broadcast.
+    ``common_words`` bounds what is broadcast.
     """
-    levels = lambda name: np.array([
-        x[0] for x in counts.select(F.posexplode(name)).groupBy("pos").agg(F.sum("col").alias("n"), F.first("pos").alias("p"))
+    words = np.array([
+        x[0] for x in counts.select(F.posexplode("word_levels")).groupBy("pos").agg(F.sum("col").alias("n"), F.first("pos").alias("p"))
         .orderBy("p").select("n").collect()
     ] or [0] * 160, np.int64)
-    words, pairs = levels("word_levels"), levels("pair_levels")
-    q = np.arange(len(words))
-    inserts = np.cumsum(((words + pairs) * q)[::-1])[::-1]
-    ranges = (counts.agg(F.max("range")).first()[0] or 0) + 1
-    least = int(np.argmax(inserts * BITS_PER_INSERT <= 8 * filter_bytes))
-    least = max(1, least)
-    segment = max(64, math.ceil(min(8 * filter_bytes, int(inserts[least]) * BITS_PER_INSERT) / ranges / 8 + 1) * 8)
-    bits = np.zeros(ranges * segment // 8, np.uint8)
-    for row in counts.mapInArrow(_segments(segment, least), "range int, bits binary").toLocalIterator():
-        bits[row["range"] * segment // 8 : (row["range"] + 1) * segment // 8] = np.frombuffer(row["bits"], np.uint8)
-
     above = np.cumsum(words[::-1])[::-1]
     common_level = max(1, int(np.argmax(above <= common_words)))
 
@@ -263,7 +314,7 @@ def fit(counts: DataFrame, filter_bytes: int = 16 << 20, common_words: int = 500
     c = np.frombuffer(b"".join(r["counts"] for r in rows), np.int64)
     order = np.argsort(x)
     total = counts.agg(F.sum("total")).first()[0] or 0
-    return Model(Filter(bits, ranges, segment, least), x[order], c[order], total, int(words.sum()), prior)
+    return Model(x[order], c[order], total, int(words.sum()), prior)
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,6 +324,14 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def ngram_levels(chunks: DataFrame, counts: DataFrame) -> DataFrame:
+    """The levels of each chunk's different words and pairs: ``chunk``, ``range`` and ``levels``, a byte each."""
+    ranges = (counts.agg(F.max("range")).first()[0] or 0) + 1
+    asked = chunks.mapInArrow(_probes(ranges), "range int, chunk bigint, keys binary")
+    parts = counts.select("range", "bits")
+    return stored(asked.groupBy("range").cogroup(parts.groupBy("range")).applyInArrow(_answer, "range int, chunk bigint, levels binary"), "levels")
+
+
 def language_scores(docs: DataFrame, held_out_of: int = 10) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
@@ -291,14 +350,20 @@ def language_scores(docs: DataFrame, held_out_of: int = 10) -> DataFrame:
     model = fit(counts)
     shared = spark.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(chunk: pa.Table, levels: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
+        found = np.frombuffer(b"".join(levels.sort_by("range").column("levels").to_pylist()), np.uint8)
         names = ["doc_id", "held_out", "n_tokens", "logs", "known", "rare", "score"]
-        for batch in slices(batches, size=1 << 20):
-            found = [x if isinstance(x, pa.Array) else pa.array(x) for x in shared.value.score(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *found], names)
+        columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"], pa.bool_()), *shared.value.score(row, found)]
+        return pa.table([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names)
 
+    chunks = stored(
+        docs.mapInArrow(_chunks, "doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, words binary, numbers binary")
+        .withColumn("chunk", F.monotonically_increasing_id()),
+        "chunks",
+    )
     scored = stored(
-        docs.mapInArrow(
+        chunks.groupBy("chunk").cogroup(ngram_levels(chunks, counts).groupBy("chunk")).applyInArrow(
             score, "doc_id bigint, held_out boolean, n_tokens bigint, logs double, known bigint, rare array<bigint>, score double"
         ).withColumn("row", F.monotonically_increasing_id()),
         "scored",

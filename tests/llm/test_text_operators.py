@@ -97,13 +97,38 @@ def test_language_scores_equal_exact_counts(docs, none):
 def test_filter_finds_every_level_or_a_higher_one():
     keys = np.random.default_rng(1).integers(0, 2**63, 5_000, np.int64).view(np.uint64)
     counts = np.arange(5_000) % 90 + 1
-    row = {"range": 0, "words": keys.tobytes(), "word_counts": counts.tobytes(), "pairs": b"", "pair_counts": b""}
-    batch = pa.RecordBatch.from_pylist([row])
-    bits = next(iter(ngram_model._segments(1 << 20, 1)(iter([batch])))).column("bits")[0].as_py()
-    found = ngram_model.Filter(np.frombuffer(bits, np.uint8), 1, 1 << 20, 1).find(keys)
+    found = ngram_model.Filter.of(keys, ngram_model.level(counts), 1 << 20).find(keys)
     assert (found >= ngram_model.level(counts)).all() and (found == ngram_model.level(counts)).mean() > 0.98
 
 
+def test_every_part_of_the_filter_holds_all_that_was_counted_in_its_range(docs, monkeypatch):
+    monkeypatch.setattr(ngram_model, "_RANGE_WORDS", 1_000)
+    parts = ngram_model.count_ngrams(docs).collect()
+    assert len(parts) > 20
+    for part in parts:
+        words, counts = np.frombuffer(part.words, np.uint64), np.frombuffer(part.word_counts, np.int64)
+        assert (ngram_model.Filter(np.frombuffer(part.bits, np.uint8)).find(words) >= ngram_model.level(counts)).all()
+
+
+@pytest.mark.parametrize("range_words", [1_000, 3_000_000])
+def test_smoothed_scores_are_near_those_from_exact_counts(docs, monkeypatch, range_words):
+    monkeypatch.setattr(ngram_model, "_RANGE_WORDS", range_words)
+    tokens = {i: [*plain_words(x), None] for i, x, *_ in documents()}
+    training = [x for i, x in tokens.items() if zlib.crc32(str(i).encode()) % 10]
+    words = Counter(w for x in training for w in x)
+    pairs = Counter(p for x in training for p in zip([None, *x], x))
+    pairs = Counter({p: n for p, n in pairs.items() if n >= ngram_model.LEAST_PAIRS})
+    low = lambda n: 1.5 ** (int(ngram_model.level(np.array([n]))[0]) - 1) if n else 0
+    share = sum(words.values()) + 0.1 * (len(words) + 1)
+
+    def exact(v, w):
+        return math.log10((min(low(pairs[v, w]), 1.5 * low(words[v])) + 300 * (low(words[w]) + 0.1) / share) / (1.5 * low(words[v]) + 300))
+
+    for r in ngram_model.language_scores(docs).collect():
+        x = tokens[r.doc_id]
+        assert r.score == pytest.approx(sum(exact(v, w) for v, w in zip([None, *x], x)), rel=0.04, abs=0.5)
+
+
 def test_rare_words_are_joined_when_the_common_list_is_short(docs, monkeypatch):
     everything = {r.doc_id: (r.n_known, round(r.base_score, 6)) for r in ngram_model.language_scores(docs).collect()}
     fit = ngram_model.fit
