@@ -38,7 +38,6 @@ END = np.uint64(mix_int(1))
 STEP = 1.5
 PROBES = 3
 BITS_PER_INSERT = 10
-LEAST_PAIRS = 2
 _CHUNK_WORDS = 2_500_000
 _RANGE_WORDS = 3_000_000
 
@@ -132,8 +131,6 @@ def _total(rows: pa.Table, values: str, counts: str) -> tuple[np.ndarray, np.nda
 def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
     words, word_counts = _total(rows, "words", "word_counts")
     pairs, pair_counts = _total(rows, "pairs", "pair_counts")
-    often = pair_counts >= LEAST_PAIRS
-    pairs, pair_counts = pairs[often], pair_counts[often]
     keys, levels = np.concatenate([words, pairs]), level(np.concatenate([word_counts, pair_counts]))
     return pa.table({
         "range": pa.array([key[0].as_py()], pa.int32()), "total": [int(word_counts.sum())],

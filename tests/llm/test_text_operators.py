@@ -117,7 +117,6 @@ def test_smoothed_scores_are_near_those_from_exact_counts(docs, monkeypatch, ran
     training = [x for i, x in tokens.items() if zlib.crc32(str(i).encode()) % 10]
     words = Counter(w for x in training for w in x)
     pairs = Counter(p for x in training for p in zip([None, *x], x))
-    pairs = Counter({p: n for p, n in pairs.items() if n >= ngram_model.LEAST_PAIRS})
     low = lambda n: 1.5 ** (int(ngram_model.level(np.array([n]))[0]) - 1) if n else 0
     share = sum(words.values()) + 0.1 * (len(words) + 1)
 
