@@ -3,11 +3,11 @@
 A tree of fixed depth sorts lines first by their number of words and then by
 their leading words. Words with digits are variable fields and match each
 other. The lines of one leaf are compared by place: a word stays in the leaf's
-template where at least half of its distinct lines agree, and the other places
+template where more than half of its distinct lines agree, and the other places
 become variable too. A line follows the template if it agrees with most of its
 fixed words.
 
-A template recurs if lines of enough documents follow it. The document with
+A template recurs if lines of two documents or more follow it. The document with
 the smallest id keeps its lines, so no content is lost; all others lose theirs.
 """
 
@@ -26,7 +26,7 @@ from sluice.session import read_table
 
 LEADING = 3
 LEAST_WORDS = 5
-LEAST_DOCUMENTS = 3
+LEAST_DOCUMENTS = 2
 AGREEMENT = 0.75
 _FIELD = np.uint64(1)
 _DIGIT = np.array([48 <= x <= 57 for x in range(256)])
@@ -81,7 +81,7 @@ def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, agr
     each = distinct.select("leaf", F.posexplode("words").alias("place", "word"))
     sizes = distinct.groupBy("leaf").agg(F.count("*").alias("kinds"))
     fixed = (
-        each.groupBy("leaf", "place", "word").agg(F.count("*").alias("n")).join(sizes, "leaf").where(2 * F.col("n") >= F.col("kinds"))
+        each.groupBy("leaf", "place", "word").agg(F.count("*").alias("n")).join(sizes, "leaf").where(2 * F.col("n") > F.col("kinds"))
         .groupBy("leaf", "place").agg(F.max_by("word", F.struct("n", "word")).alias("word"))
         .groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("place", "word"))).alias("fixed"))
     )

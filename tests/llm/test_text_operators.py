@@ -258,3 +258,11 @@ def test_recurring_lines_stay_in_the_first_document_only(spark, none):
     assert found[0] == (rows[0][1], []) and found[5] == (own[5], []) and found[6] == (None, []) and found[7] == ("", [])
     assert all(found[k] == (f"{own[k]}\nshort line", [1]) for k in range(1, 5))
     assert line_templates.drop_recurring_lines(none).count() == 0
+
+
+def test_a_passage_in_two_documents_stays_in_one(spark):
+    passage, start = prose(20, 60), " ".join(prose(21, 60).split()[:30])
+    rows = [(1, passage), (2, f"{prose(22, 9)}\n{passage}"), (3, f"{start} {prose(23, 20)}"), (4, f"{start} {prose(24, 20)}")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.dropped for r in line_templates.drop_recurring_lines(texts).collect()}
+    assert found == {1: [], 2: [1], 3: [], 4: []}  # the last two differ in two fifths of their words
