@@ -1,8 +1,9 @@
 """Removing lines that recur across documents, by a log-template tree.
 
 A tree of fixed depth sorts lines first by their number of words and then by
-their leading words. Words with digits are variable fields and match each
-other. The lines of one leaf are compared by place: a word stays in the leaf's
+their leading words, as many as they have up to three. Words with digits are
+variable fields and match each other, unless a line has no other words: lines
+of numbers only recur if the numbers do. The lines of one leaf are compared by place: a word stays in the leaf's
 template where more than half of its distinct lines agree, and the other places
 become variable too. A line follows the template if it agrees with most of its
 fixed words.
@@ -25,15 +26,14 @@ from sluice.llm.words import mix, slices, words_of
 from sluice.session import read_table
 
 LEADING = 3
-LEAST_WORDS = 5
 LEAST_DOCUMENTS = 2
 AGREEMENT = 0.75
 _FIELD = np.uint64(1)
 _DIGIT = np.array([48 <= x <= 57 for x in range(256)])
 
 
-def _lines(leading: int, least_words: int):
-    """Every line with enough words: its place, its leaf and its masked words."""
+def _lines(leading: int):
+    """Every line with words: its place, its leaf and its masked words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -42,14 +42,17 @@ def _lines(leading: int, least_words: int):
             words = words_of(pa.array([line for x in texts for line in x], pa.string()))
             h = words.hashes()
             digits = np.concatenate([[0], np.cumsum(_DIGIT[words.data])])
-            h[digits[words.end] > digits[words.start]] = _FIELD
+            field = digits[words.end] > digits[words.start]
+            named = np.bincount(words.row[~field], minlength=sum(counts)) > 0
+            h[field & named[words.row]] = _FIELD
             n = np.diff(words.first)
-            keep = np.flatnonzero(n >= max(least_words, leading))
+            keep = np.flatnonzero(n)
             if not len(keep):
                 continue
             leaf = mix(n[keep].astype(np.uint64))
             for k in range(leading):
-                leaf = mix(leaf + h[words.first[keep] + k])
+                has = n[keep] > k
+                leaf[has] = mix(leaf[has] + h[words.first[keep][has] + k])
             spread = mix(h + mix(np.arange(len(h), dtype=np.uint64) - words.first[words.row].astype(np.uint64)))
             sums = np.zeros(len(h) + 1, np.uint64)
             np.cumsum(spread, out=sums[1:])
@@ -68,7 +71,7 @@ def _lines(leading: int, least_words: int):
 def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, agreement: float = AGREEMENT) -> DataFrame:
     """The lines to drop: ``row`` and ``line`` of ``docs`` (``row``, ``doc_id``, ``text``)."""
     lines = docs.mapInArrow(
-        _lines(LEADING, LEAST_WORDS), "row bigint, doc_id bigint, line int, leaf bigint, whole bigint, words array<bigint>"
+        _lines(LEADING), "row bigint, doc_id bigint, line int, leaf bigint, whole bigint, words array<bigint>"
     )
     # Equal lines combine before the shuffle. A leaf can only matter if enough lines reach it.
     places = stored(lines.select("row", "doc_id", "line", "leaf", "whole"), "lines")
@@ -102,7 +105,7 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     ``doc_id``, the ``text`` without recurring lines, ``n_lines`` and ``dropped``,
     the numbers of the lines dropped, from 0.
 
-    Lines end at a line feed. Those under five words are kept. A null text stays
+    Lines end at a line feed. Those without words are kept. A null text stays
     null and has no lines. Rows that share a ``doc_id`` count as one document, and
     so do those without any. An empty table gives an empty result.
     """

@@ -256,7 +256,7 @@ def test_recurring_lines_stay_in_the_first_document_only(spark, none):
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.text, r.dropped) for r in line_templates.drop_recurring_lines(texts).collect()}
     assert found[0] == (rows[0][1], []) and found[5] == (own[5], []) and found[6] == (None, []) and found[7] == ("", [])
-    assert all(found[k] == (f"{own[k]}\nshort line", [1]) for k in range(1, 5))
+    assert all(found[k] == (own[k], [1, 2]) for k in range(1, 5))
     assert line_templates.drop_recurring_lines(none).count() == 0
 
 
@@ -266,3 +266,10 @@ def test_a_passage_in_two_documents_stays_in_one(spark):
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.dropped for r in line_templates.drop_recurring_lines(texts).collect()}
     assert found == {1: [], 2: [1], 3: [], 4: []}  # the last two differ in two fifths of their words
+
+
+def test_short_lines_recur_and_lines_of_numbers_only_if_equal(spark):
+    rows = [(1, "Contents\nPage 1\n\n17 4\n2020"), (2, "Page 2\n\n18 5\nContents\n2020"), (3, "Page\nOther contents")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.dropped) for r in line_templates.drop_recurring_lines(texts).collect()}
+    assert found == {1: (rows[0][1], []), 2: ("\n18 5", [0, 3, 4]), 3: (rows[2][1], [])}
