@@ -7,8 +7,8 @@ always redacted.
 Wider patterns then propose anything that looks like an address or a long
 number, and their spans may overlap. Boosted trees judge each by its format and
 by what stands around it. They learn which proposals the strict patterns
-confirm. A proposal that they don't confirm is redacted too if its probability
-reaches a threshold calibrated on proposals kept out of training.
+confirm. A proposal that they don't confirm, or only in part, is redacted too if
+its probability reaches a threshold calibrated on proposals kept out of training.
 """
 
 from __future__ import annotations
@@ -123,14 +123,18 @@ def spans_of(docs: DataFrame) -> DataFrame:
 
 
 def _proposals(spans: DataFrame) -> DataFrame:
-    """One row of features per proposed span, and whether a confirmed span overlaps it."""
+    """One row of features per proposed span, whether a confirmed span overlaps it,
+    and whether it has letters or digits before or after all such spans."""
     one = spans.select("row", "base", F.explode("proposed").alias("s"))
     value, before, after = F.col("s.value"), F.col("s.before"), F.col("s.after")
     digits, n = digits_of(value), F.length("s.value")
     number = lambda c: c.cast("double")
+    over = F.filter("base", lambda b: (b["start"] < F.col("s.end")) & (F.col("s.start") < b["end"]))
+    low, high = F.array_min(F.transform(over, lambda b: b["start"])), F.array_max(F.transform(over, lambda b: b["end"]))
+    outside = F.concat(value.substr(F.lit(1), (low - F.col("s.start")).cast("int")), value.substr((high - F.col("s.start") + 1).cast("int"), n))
     return one.select(
         "row", F.struct("s.start", "s.end", "s.kind").alias("span"), F.xxhash64("row", "s.start", "s.kind").alias("key"),
-        F.exists("base", lambda b: (b["start"] < F.col("s.end")) & (F.col("s.start") < b["end"])).alias("label"),
+        (F.size(over) > 0).alias("label"), F.coalesce(outside.rlike(r"[\p{L}\p{N}]"), F.lit(True)).alias("further"),
         number(F.col("s.kind") == "address").alias("is_address"), number(n).alias("characters"), number(F.length(digits)).alias("digit_count"),
         share(F.length(digits), n).alias("digit_share"), number(F.length(F.regexp_replace(value, "[^ ()-]", ""))).alias("separators"),
         number(F.length(F.regexp_replace(value, "[^.]", ""))).alias("dots"), number(value.startswith("+")).alias("plus"),
@@ -165,9 +169,9 @@ def find_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFra
     spans = stored(spans_of(docs), "spans")
     proposals = stored(_proposals(spans).withColumn("held_out", F.pmod("key", F.lit(5)) == 0), "proposals")
     scored = with_probability(proposals, proposals.where("not held_out"), FEATURES)
-    scored = stored(scored.select("row", "span", "label", "held_out", "probability"), "scored")
+    scored = stored(scored.select("row", "span", "label", "further", "held_out", "probability"), "scored")
     least = _threshold(scored, precision)
-    added = scored.where(~F.col("label") & (F.col("probability") >= least)).groupBy("row").agg(F.collect_list("span").alias("added"))
+    added = scored.where(F.col("further") & (F.col("probability") >= least)).groupBy("row").agg(F.collect_list("span").alias("added"))
     none = F.array().cast("array<struct<start:bigint,end:bigint,kind:string>>")
     slim = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     return spans.join(added, "row", "left").select(

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.llm import decontaminate, jaccard, line_templates, mixing, ngram_model, personal_data, quality, token_files, url_filter
 from sluice.llm.words import shingles_of, words_of
@@ -214,6 +215,16 @@ def test_confirmed_spans_equal_plain_patterns(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_an_address_confirmed_in_part_is_redacted_whole(spark):
+    # Invented addresses, made up for this test.
+    texts = [f"Write to {prose(k, 1)}@{prose(k + 500, 1)}.example, please" for k in range(200)] + ["An jörg.müller@firma.example, bitte"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_personal_data(rows).join(rows, "doc_id")
+    out = {r.doc_id: (r.text, len(r.base)) for r in found.select("doc_id", "base", personal_data.redact(F.col("text"), F.col("spans")).alias("text")).collect()}
+    assert out[0] == ("Write to [email], please", 1)
+    assert "jörg" not in out[200][0] and "mü" not in out[200][0] and out[200][1] == 1
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = {
         1: ("http://A.Example.NET/en/x?q#f", "a.example.net", "/en/x", "example.net/en/", "allow"), 2: ("https://b.net/", "b.net", "/", "net/", "block"),
