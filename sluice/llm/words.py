@@ -82,10 +82,11 @@ class Words:
 PUNCTUATION = np.array([x < 128 and not chr(x).isalnum() for x in range(256)])
 
 
-def words_of(texts: pa.StringArray, space: np.ndarray = _SPACE) -> Words:
+def words_of(texts: pa.StringArray, space: np.ndarray = _SPACE, fold: bool = True) -> Words:
     """Split every text into words; a null text has none.
 
-    ``space`` flags the bytes that separate words.
+    ``space`` flags the bytes that separate words. Without ``fold``, words keep
+    their upper-case letters.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -93,7 +94,7 @@ def words_of(texts: pa.StringArray, space: np.ndarray = _SPACE) -> Words:
         offsets = np.zeros(1, np.int64)
     low, high = int(offsets[0]), int(offsets[-1])
     raw = np.frombuffer(texts.buffers()[2], np.uint8)[low:high] if high > low else np.zeros(0, np.uint8)
-    data, cuts = _LOWER[raw], offsets - low
+    data, cuts = _LOWER[raw] if fold else raw, offsets - low
     inside = ~space[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
