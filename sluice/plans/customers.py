@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators.components import connected_groups, shared_value_links
 from sluice.operators.latest import latest_per_key
 from sluice.session import Workspace, new_workspace, read_table, use_utc
 from sluice.sources.tables import create_table_if_absent
@@ -143,3 +144,44 @@ def wh_customer_copy_if_absent(
     create_table_if_absent(spark, table, c.where(F.col("country_code") == "TR"))
     create_table_if_absent(spark, table, c)
     return spark.table(table)
+
+
+WH_CUSTOMER_HOUSEHOLDS_SQL = """
+WITH RECURSIVE value AS (
+  SELECT customer_key AS k, 'a' || customer_alternate_key AS v FROM wh_customers WHERE customer_alternate_key != ''
+  UNION SELECT customer_key, 'e' || lower(trim(email_address)) FROM wh_customers WHERE trim(email_address) != ''
+  UNION SELECT customer_key, 'p' || regexp_replace(phone, '[^0-9]', '', 'g') FROM wh_customers
+        WHERE regexp_replace(phone, '[^0-9]', '', 'g') != ''),
+link AS (SELECT DISTINCT x.k AS a, y.k AS b FROM value x JOIN value y USING (v)),
+reach AS (SELECT customer_key AS a, customer_key AS b FROM wh_customers
+          UNION SELECT reach.a, link.b FROM reach JOIN link ON reach.b = link.a),
+household AS (SELECT a AS customer_key, min(b) AS household_id FROM reach GROUP BY 1)
+SELECT customer_key, household_id, members
+FROM wh_customers JOIN household USING (customer_key)
+JOIN (SELECT household_id, count(DISTINCT customer_alternate_key) AS members
+      FROM wh_customers JOIN household USING (customer_key) GROUP BY 1) USING (household_id)
+"""
+
+
+def households(customers: DataFrame) -> DataFrame:
+    """Each customer row's household: all rows connected by shared business
+    keys, e-mail addresses or phone numbers.
+
+    E-mail addresses are compared without case and outer spaces, phone numbers
+    by their digits. Nulls and values left empty link nothing. ``members``
+    counts the different business keys of the household.
+    """
+    values = [
+        F.col("customer_alternate_key"), F.lower(F.trim("email_address")), F.regexp_replace("phone", "[^0-9]", ""),
+    ]
+    groups = connected_groups(shared_value_links(customers, "customer_key", values))
+    rows = customers.select("customer_key", "customer_alternate_key").join(
+        groups.withColumnRenamed("key", "customer_key"), "customer_key", "left"
+    ).withColumn("household_id", F.coalesce("group", "customer_key"))
+    sizes = rows.groupBy("household_id").agg(F.countDistinct("customer_alternate_key").alias("members"))
+    return rows.join(sizes, "household_id").select("customer_key", "household_id", "members")
+
+
+def wh_customer_households(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Households of all warehouse customers, so that each is contacted once."""
+    return households(_customers(spark, source_dir))

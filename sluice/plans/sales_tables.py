@@ -18,6 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.dates import month_start
 from sluice.operators.latest import latest_per_key
 from sluice.operators.versioned import VersionedTable
 from sluice.plans.sales import LINE_KEY, LINE_ORDER
@@ -191,3 +192,47 @@ class IncrementalCopy:
         """Stage and commit one run up to ``run_end``."""
         batch, rows = self.stage(source, run_end)
         return self.commit(batch, rows, run_end)
+
+
+# ----------------------------------------------------------------- pruning
+def stored_months(table: DataFrame) -> DataFrame:
+    """Rows of each order month in each stored file: ``file``, ``month``, ``rows``."""
+    return table.groupBy(
+        F.col("_metadata.file_path").alias("file"), month_start("order_date").alias("month")
+    ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def pruning_report(export: DataFrame, plain: DataFrame) -> DataFrame:
+    """What a filter for one month reads from an export partitioned by order
+    year and month, and from a table without partitions.
+
+    Every figure comes from the rows and names of the stored files. A file of
+    the export is read if its folder names the month, one of the plain table always.
+    """
+    folder = F.when(F.col("order_year").isNotNull(), F.make_date("order_year", "order_month", F.lit(1)))
+    kept = export.groupBy(folder.alias("month")).agg(
+        F.count(F.lit(1)).alias("partitioned_rows_read"),
+        F.countDistinct("_metadata.file_path").alias("partitioned_files_read"),
+    )
+    files = stored_months(plain)
+    whole = files.agg(F.sum("rows").alias("rows"), F.countDistinct("file").alias("files")).first()
+    return files.where("month is not null").groupBy("month").agg(F.sum("rows").alias("matching_rows")).join(kept, "month").select(
+        "month", "matching_rows", "partitioned_rows_read", F.lit(whole.rows or 0).cast("bigint").alias("plain_rows_read"),
+        "partitioned_files_read", F.lit(whole.files).cast("bigint").alias("plain_files_read"),
+    )
+
+
+def reseller_sales_partition_pruning_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all sales lines both ways and report what each month's filter reads."""
+    ws = new_workspace(spark, "pruning_report")
+    sales = _sales(spark, source_dir)
+    partitioned_export(with_order_month(sales), ws.folder("export"))
+    sales.write.parquet(ws.folder("plain"))
+    return pruning_report(spark.read.parquet(ws.folder("export")), spark.read.parquet(ws.folder("plain")))
+
+
+RESELLER_SALES_PARTITION_PRUNING_REPORT_SQL = """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS matching_rows,
+       count(*) AS partitioned_rows_read, (SELECT count(*) FROM reseller_sales) AS plain_rows_read
+FROM reseller_sales WHERE order_date IS NOT NULL GROUP BY 1
+"""

@@ -27,3 +27,9 @@ def file_inventory(spark: SparkSession, path: str | Sequence[str], glob: str | N
         F.col("modificationTime").alias("modified_at"),
         *[c for c in files.columns if c not in ("path", "length", "modificationTime")],
     )
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds. Only for folders that the caller itself made."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)

@@ -7,13 +7,14 @@ continues where it stopped. Checkpoint folders must be on storage shared by
 the cluster, such as a folder under ``spark.checkpoint.dir``.
 
 Sinks are written so that replaying a micro-batch after a failure has no
-double effect: a complete result overwrites, keyed results merge by key
+double effect: a complete result replaces the last one, keyed results merge by key
 into a versioned table (skipping a batch already recorded), and the file
 sink commits each batch through Spark's own sink log.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from sluice.operators.latest import latest_per_key
 from sluice.operators.relational import group_count
 from sluice.operators.versioned import VersionedTable
+from sluice.sources.files import remove_folder
 
 
 def _trigger(writer, trigger: str | None):
@@ -90,16 +92,27 @@ def stream_group_count(spark: SparkSession, view: str, keys: Sequence[str], resu
 
 
 # -------------------------------------------------------------------- sinks
-def stream_complete_sink(df: DataFrame, table: str, checkpoint: str,
+def stream_complete_sink(df: DataFrame, name: str, checkpoint: str,
                          trigger: str | None = "1 second",
-                         state_partitions: int | None = None) -> StreamingQuery:
-    """Replace ``table`` with the full current result after every trigger.
-
-    Overwriting is safe to replay. The old table is dropped before the new
-    one is written, so a reader can find no table in between and should retry.
+                         state_partitions: int | None = None, keep: int = 3) -> StreamingQuery:
+    """Publish the full current result under ``name`` after every trigger.
+
+    Each result is written to a folder of its own beside the checkpoint, and
+    then the view ``name`` is switched to it in one step. So readers always
+    find a complete result, also while the next one is written. A query keeps
+    its last ``keep`` results, for readers that started on an earlier one, and
+    removes those it wrote before.
     """
+    written: list[str] = []
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").format("parquet").saveAsTable(table)
+        spark = batch.sparkSession
+        path = f"{checkpoint.rstrip('/')}-results/{epoch_id}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(path)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+        written.append(path)
+        while len(written) > keep:
+            remove_folder(spark, written.pop(0))
 
     writer = df.writeStream.outputMode("complete").foreachBatch(publish).option(
         "checkpointLocation", checkpoint

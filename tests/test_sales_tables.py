@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -103,3 +103,22 @@ def test_ranks_survive_another_partitioning_of_the_sums(spark, sf_dir):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_pruning_report_takes_its_figures_from_the_stored_files(spark, sf_dir, odd_dir):
+    for source in (sf_dir, odd_dir):
+        out = st.reseller_sales_partition_pruning_report(spark, source)
+        counts = out.drop("partitioned_files_read", "plain_files_read")
+        assert_matches_sql(counts, st.RESELLER_SALES_PARTITION_PRUNING_REPORT_SQL, source)
+
+
+def test_every_file_of_a_split_month_counts(spark):
+    ws = new_workspace(spark, "pruning_test")
+    rows = [(datetime(2024, 1 + k % 2, 3), k) for k in range(90)] + [(None, 1)]
+    sales = spark.createDataFrame(rows, "order_date timestamp, n int")
+    st.partitioned_export(st.with_order_month(sales), ws.folder("export"), max_rows_per_file=20)
+    sales.repartition(4).write.parquet(ws.folder("plain"))
+    export, plain = (spark.read.parquet(ws.folder(x)) for x in ("export", "plain"))
+    found = {str(r.month): tuple(r)[1:] for r in st.pruning_report(export, plain).collect()}
+    assert found == {"2024-01-01": (45, 45, 91, 3, 4), "2024-02-01": (45, 45, 91, 3, 4)}
+    assert len(export.inputFiles()) == 3 + 3 + 1  # one more holds the row without a date

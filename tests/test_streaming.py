@@ -7,6 +7,7 @@ from datetime import datetime
 
 from sluice.operators.versioned import VersionedTable
 from sluice.session import new_workspace
+from sluice.sources.files import file_inventory
 from sluice.streaming import jobs
 
 SCHEMA = "k string, t timestamp, v double, b int"
@@ -142,3 +143,25 @@ def test_each_trigger_writes_only_the_changed_groups(spark):
     q.stop()
     assert [r.rows_changed for r in target.history().collect()] == [1, 2, 0]
     assert sorted(map(tuple, target.read().collect())) == [("a", 2, 1.0, 3.0, 2.0), ("b", 1, 5.0, 5.0, 5.0)]
+
+
+def test_readers_always_find_a_full_result(spark):
+    ws = new_workspace(spark, "st_readers")
+    table = _source(spark, ws, [(str(k), None, 1.0, 0) for k in range(50)])
+    target = ws.table("counts")
+    counts = jobs.stream_table_source(spark, table).groupBy("k").count()
+    q = jobs.stream_complete_sink(counts, target, ws.folder("ck"), FAST)
+    q.processAllAvailable()
+    seen = []
+    for _ in range(5):
+        _append(spark, table, [(str(k), None, 1.0, 0) for k in range(50)])
+        while not seen or seen[-1] % 50 or q.status["isDataAvailable"] or q.status["isTriggerActive"]:
+            rows = [r["count"] for r in spark.table(target).collect()]
+            assert len(rows) == 50
+            seen.append(sum(rows))
+    q.processAllAvailable()
+    q.stop()
+    assert spark.table(target).agg({"count": "sum"}).first()[0] == 300
+    assert seen == sorted(seen) and all(n % 50 == 0 for n in seen)
+    kept = {r.path.split("/")[-2] for r in file_inventory(spark, f"{ws.folder('ck')}-results/*").collect()}
+    assert len(kept) == 3
