@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import scratch_root
+from sluice.session import saved
 
 
 def shared_value_links(rows: DataFrame, key: str, values: Sequence[Column]) -> DataFrame:
@@ -34,9 +34,8 @@ def shared_value_links(rows: DataFrame, key: str, values: Sequence[Column]) -> D
 def connected_groups(links: DataFrame) -> DataFrame:
     """``key`` and ``group``, the smallest key connected with it, for every key
     of ``links`` (``high``, ``low``) that isn't the smallest of its group."""
-    scratch_root(links.sparkSession)
     sorted_pair = F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low")
-    links = links.where("high != low").select(*sorted_pair).distinct().checkpoint()
+    links = saved(links.where("high != low").select(*sorted_pair).distinct(), "links")
     while True:
         both = links.select(F.col("high").alias("a"), F.col("low").alias("b")).unionByName(
             links.select(F.col("low").alias("a"), F.col("high").alias("b"))
@@ -45,10 +44,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("high"), F.col("least").alias("low")).distinct()
         lowest = larger.groupBy("high").agg(F.min("low").alias("least"))
         smaller = larger.join(lowest, "high")
-        moved = (
+        moved = saved(
             smaller.select(F.col("low").alias("high"), F.col("least").alias("low"))
             .unionByName(lowest.select("high", F.col("least").alias("low")))
-            .where("high != low").distinct().checkpoint()
+            .where("high != low").distinct(),
+            "links",
         )
         if moved.exceptAll(links).isEmpty() and links.exceptAll(moved).isEmpty():
             return moved.select(F.col("high").alias("key"), F.col("low").alias("group"))

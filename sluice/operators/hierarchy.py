@@ -7,9 +7,9 @@ the deepest chain, not with its length. Each round's state is checkpointed
 to the shared checkpoint folder, which cuts lineage and lets a lost
 executor recompute only the last round.
 
-``subtree_rollup`` then aggregates bottom-up one depth level at a time;
-each level's rows are summed per parent (map-side combined), so a manager
-with very many reports is still one small group per task.
+``subtree_rollup`` adds up whole subtrees in the same way: each round doubles
+the number of levels that a node's totals cover. Rows are summed per ancestor
+in each task first, so a manager with very many reports is no large group.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import scratch_root
+from sluice.session import saved, scratch_root
 
 ROOT, BROKEN, CYCLE = "root", "broken", "cycle"
 
@@ -57,28 +57,23 @@ def resolve_chains(
     ).checkpoint()
 
     while len(state.where(F.col("ends").isNull()).take(1)) > 0:
-        s = state.alias("s")
+        s = state.where(F.col("ends").isNull()).alias("s")
         p = state.select(
             F.col("node").alias("p_node"), F.col("ptr").alias("p_ptr"), F.col("dist").alias("p_dist"),
             F.col("top").alias("p_top"), F.col("ends").alias("p_ends"),
         )
         j = s.join(p, F.col("s.ptr") == F.col("p_node"), "left")
-        open_ = F.col("s.ends").isNull()
-        hop_done = open_ & F.col("p_ends").isNotNull()
-        dist = F.when(open_, F.col("s.dist") + F.col("p_dist")).otherwise(F.col("s.dist"))
-        too_far = open_ & F.col("p_ends").isNull() & (dist > F.lit(total))
-        state = j.select(
+        hop_done = F.col("p_ends").isNotNull()
+        dist = F.col("s.dist") + F.col("p_dist")
+        too_far = ~hop_done & (dist > F.lit(total))
+        state = state.where(F.col("ends").isNotNull()).unionByName(j.select(
             F.col("s.node").alias("node"),
             F.col("s.parent").alias("parent"),
-            F.when(open_ & ~hop_done & ~too_far, F.col("p_ptr")).alias("ptr"),
+            F.when(~hop_done & ~too_far, F.col("p_ptr")).alias("ptr"),
             F.when(too_far, F.lit(None)).otherwise(dist).cast("bigint").alias("dist"),
-            F.when(hop_done, F.col("p_top")).when(too_far, F.col("p_ptr"))
-            .otherwise(F.col("s.top")).alias("top"),
-            F.when(hop_done, F.col("p_ends"))
-            .when(too_far, F.lit(CYCLE))
-            .otherwise(F.col("s.ends"))
-            .alias("ends"),
-        ).checkpoint()
+            F.when(hop_done, F.col("p_top")).when(too_far, F.col("p_ptr")).alias("top"),
+            F.when(hop_done, F.col("p_ends")).when(too_far, F.lit(CYCLE)).alias("ends"),
+        )).checkpoint()
 
     return state.select(
         F.col("node"), F.col("parent"),
@@ -106,41 +101,35 @@ def cycle_minimum(members: DataFrame) -> DataFrame:
     return state.select("node", F.col("mn").alias("cycle"))
 
 
-def _level_totals(levels: DataFrame) -> DataFrame:
-    """Bottom-up totals over a forest given as (node, parent, depth, v):
-    per node, descendants and the sum and count of values over the node and
-    its descendants. One pass per depth level, deepest first."""
-    max_depth = levels.agg(F.max("depth")).collect()[0][0]
-    carried = None  # (node, sub_count, sub_sum, sub_valued) from the level below
-    totals = None
-    for d in range(max_depth if max_depth is not None else -1, -1, -1):
-        level = levels.where(F.col("depth") == d)
-        if carried is not None:
-            level = level.join(carried, "node", "left")
-        else:
-            level = level.select("*", F.lit(None).cast("bigint").alias("sub_count"),
-                                 F.lit(None).cast("double").alias("sub_sum"),
-                                 F.lit(None).cast("bigint").alias("sub_valued"))
-        done = level.select(
-            "node", "parent",
-            F.coalesce(F.col("sub_count"), F.lit(0)).cast("bigint").alias("all_reports"),
-            (F.coalesce(F.col("sub_sum"), F.lit(0.0)) + F.coalesce(F.col("v").cast("double"), F.lit(0.0)))
-            .alias("team_sum"),
-            (F.coalesce(F.col("sub_valued"), F.lit(0)) + F.when(F.col("v").isNotNull(), 1).otherwise(0))
-            .cast("bigint").alias("team_valued"),
-        ).checkpoint()
-        totals = done if totals is None else totals.unionByName(done)
-        carried = done.groupBy(F.col("parent").alias("node")).agg(
-            F.sum(F.col("all_reports") + 1).alias("sub_count"),
-            F.sum("team_sum").alias("sub_sum"),
-            F.sum("team_valued").alias("sub_valued"),
-        )
-    if totals is None:
-        return levels.limit(0).select(
-            "node", "parent", F.lit(0).cast("bigint").alias("all_reports"),
-            F.lit(0.0).alias("team_sum"), F.lit(0).cast("bigint").alias("team_valued"),
-        )
-    return totals
+def _subtree_totals(forest: DataFrame) -> DataFrame:
+    """Totals over a forest given as (node, parent, depth, v): per node, its
+    descendants and the sum and count of values over the node and them.
+
+    After k rounds a node's totals cover fewer than 2**k levels below it. Each
+    node then adds them to those of the ancestor 2**k levels up, which doubles
+    what everyone covers, so a tree of a thousand levels takes ten rounds.
+    """
+    valued = F.col("v").isNotNull()
+    state = saved(forest.select(
+        "node", "parent", "depth", F.when(F.col("depth") > 0, F.col("parent")).alias("up"), F.lit(1).cast("bigint").alias("nodes"),
+        F.coalesce(F.col("v").cast("double"), F.lit(0.0)).alias("team_sum"), F.when(valued, 1).otherwise(0).cast("bigint").alias("team_valued"),
+    ), "subtrees")
+    deepest = state.agg(F.max("depth")).first()[0] or 0
+    totals = ["nodes", "team_sum", "team_valued"]
+    covered = 1
+    while covered <= deepest:
+        # Nodes without an ancestor that far up are left out of both joins on it.
+        open_ = state.where("up is not null")
+        sent = open_.groupBy(F.col("up").alias("node")).agg(*[F.sum(c).alias(f"more_{c}") for c in totals])
+        higher = open_.select("node", F.col("up").alias("at")).join(
+            open_.select(F.col("node").alias("at"), F.col("up").alias("next")), "at"
+        ).select("node", "next")
+        state = saved(state.join(sent, "node", "left").join(higher, "node", "left").select(
+            "node", "parent", F.col("next").alias("up"),
+            *[(F.col(c) + F.coalesce(F.col(f"more_{c}"), F.lit(0))).alias(c) for c in totals],
+        ), "subtrees")
+        covered *= 2
+    return state.select("node", "parent", (F.col("nodes") - 1).alias("all_reports"), "team_sum", "team_valued")
 
 
 def subtree_rollup(resolved: DataFrame, values: DataFrame, value: str) -> DataFrame:
@@ -160,7 +149,7 @@ def subtree_rollup(resolved: DataFrame, values: DataFrame, value: str) -> DataFr
 
     looped = base.where(F.col("ends") == CYCLE)
     if len(looped.take(1)) == 0:
-        totals = _level_totals(acyclic)
+        totals = _subtree_totals(acyclic)
     else:
         members = looped.select(F.col("cycle_at").alias("node")).distinct().withColumn("member", F.lit(True))
         hanging = looped.join(members, "node", "left").select(
@@ -168,7 +157,7 @@ def subtree_rollup(resolved: DataFrame, values: DataFrame, value: str) -> DataFr
         )
         trees = resolve_chains(hanging.select("node", "parent"), "node", "parent").select("node", "depth")
         forest = hanging.join(trees, "node").select("node", "parent", "depth", "v")
-        totals = _level_totals(acyclic.unionByName(forest))
+        totals = _subtree_totals(acyclic.unionByName(forest))
         cycles = cycle_minimum(base.join(members, "node").select("node", "parent"))
         shared = totals.join(cycles, "node").groupBy("cycle").agg(
             (F.sum(F.col("all_reports") + 1) - 1).alias("c_reports"),

@@ -105,3 +105,16 @@ def new_workspace(spark: SparkSession, job: str) -> Workspace:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one table of a dataset folder holding ``<name>.parquet`` files."""
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
+
+
+def saved(frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame to a new folder under the scratch root and read it back.
+
+    Like a checkpoint, this cuts the lineage and survives the loss of an
+    executor. A checkpoint also keeps all constraints that the optimiser
+    derived so far. Jobs that run many rounds use this instead, as those
+    constraints multiply from round to round until planning hardly ends.
+    """
+    path = f"{scratch_root(frame.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

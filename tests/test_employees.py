@@ -222,3 +222,14 @@ def test_null_parent_breaks_the_chain(spark):
     assert {r.node: (r.top, r.depth, r.ends) for r in resolve_chains(edges).collect()} == {
         1: (1, 0, "broken"), 2: (1, 1, "broken"),
     }
+
+
+def test_a_thousand_levels_take_a_round_for_each_doubling(spark, monkeypatch):
+    from sluice.operators import hierarchy
+    rounds, save = [], hierarchy.saved
+    monkeypatch.setattr(hierarchy, "saved", lambda df, name: rounds.append(name) or save(df, name))
+    edges = spark.range(1, 1_001).select(F.col("id").alias("employee_id"), (F.col("id") - 1).alias("manager_id"))
+    values = edges.select(F.col("employee_id").alias("node"), F.lit(2.0).alias("salary"))
+    got = {r.node: (r.direct_reports, r.all_reports, r.team_sum) for r in hierarchy.subtree_rollup(hierarchy.resolve_chains(edges), values, "salary").collect()}
+    assert got == {k: (int(k < 1_000), 1_000 - k, 2.0 * (1_001 - k)) for k in range(1, 1_001)}
+    assert len(rounds) == 1 + 10
