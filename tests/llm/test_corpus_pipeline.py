@@ -13,3 +13,10 @@ def test_stages_keep_columns_and_last_describes_token_files(spark, small_dir):
         docs = corpus_pipeline.stored(kept, "stage")
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert tokens.count() == docs.count() and tokens.where("n_tokens < 1").count() == 0
+
+
+def test_mixing_keeps_columns_of_any_name(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").selectExpr("*", "doc_id as copy", "'x' as times", "source as id", "lang as document")
+    mixed = corpus_pipeline.mix_languages(spark, docs, small_dir)
+    assert mixed.columns == docs.columns
+    assert mixed.distinct().exceptAll(docs).isEmpty() and docs.exceptAll(mixed.distinct()).isEmpty()

@@ -280,7 +280,27 @@ def test_a_passage_in_two_documents_stays_in_one(spark):
 
 
 def test_short_lines_recur_and_lines_of_numbers_only_if_equal(spark):
-    rows = [(1, "Contents\nPage 1\n\n17 4\n2020"), (2, "Page 2\n\n18 5\nContents\n2020"), (3, "Page\nOther contents")]
+    rows = [(1, "Contents\nPage 1\n\n17 4\n2020"), (2, "Page 1\n\n18 5\nContents\n2020"), (3, "Page\nOther contents")]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.text, r.dropped) for r in line_templates.drop_recurring_lines(texts).collect()}
     assert found == {1: (rows[0][1], []), 2: ("\n18 5", [0, 3, 4]), 3: (rows[2][1], [])}
+
+
+def test_lines_that_say_different_things_are_never_lost(spark):
+    # Invented lines, made up for this test.
+    rows = [(1, "Total revenue was high\nCall us at 555 1234"), (2, "Total revenue was low\nCall us at 777 9999"), (3, "call us at 555 1234")]
+    rows += [(k, f"{prose(k, 9)}\nSeen by {k} people on this very day") for k in range(10, 16)]
+    pick = random.Random(9)
+    rows += [(k, "\n".join(" ".join(pick.choices(WORDS[:4], k=pick.randrange(1, 5))) for _ in range(6))) for k in range(20, 60)]
+    texts = spark.createDataFrame([(*x, "clash") for x in rows] + [(None, None, "clash"), (70, "", "clash")], "doc_id long, text string, line string")
+    found = {r.doc_id: r for r in line_templates.drop_recurring_lines(texts).collect()}
+    assert [found[k].text for k in (1, 2, 3)] == [rows[0][1], rows[1][1], ""]
+    assert all(found[k].varied == [f"Seen by {k} people on this very day"] for k in range(11, 16)) and found[10].dropped == []
+    left = {line.lower() for r in found.values() for line in [*(r.text or "").split("\n"), *r.varied]}
+    assert all(line.lower() in left for _, text in rows for line in text.split("\n"))
+    first: dict[str, int] = {}
+    for k, text in rows:
+        for line in text.lower().split("\n"):
+            first.setdefault(line, k)
+    for k, text in rows:  # whatever an earlier document has word for word is dropped
+        assert {i for i, line in enumerate(text.lower().split("\n")) if first[line] != k} <= set(found[k].dropped)
