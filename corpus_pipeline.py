@@ -41,8 +41,11 @@ def mix_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
     rates = mixing.mixing_rates(docs, mixing.by_language(docs), mixing.LANGUAGES)
     times = mixing.copies(F.col("rate"), F.col("doc_id"))
     more = stored(rates.select("doc_id", times.alias("times")).where("times > 1").dropDuplicates(["doc_id"]), "copies")
-    repeated = docs.join(small_side(more), "doc_id", "left")
-    return repeated.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.coalesce("times", F.lit(1))))).select(docs.columns)
+    # The document travels as one column, so its own columns can have any names.
+    whole = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"))
+    repeated = whole.join(small_side(more.withColumnRenamed("doc_id", "id")), "id", "left")
+    times_each = F.array_repeat("document", F.coalesce("times", F.lit(1)))
+    return repeated.select(F.explode(times_each).alias("document")).select("document.*")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
