@@ -2,8 +2,8 @@
 
 Terms are runs of letters, and a language keeps those in at least three of its
 documents. Texts are first cut at white space. Each task counts these chunks per
-document and adds them up per source, so that Spark splits each different chunk
-into terms once, however often it occurs, and joins the terms back to its counts.
+document and adds them up per source. Then all counts of a chunk meet, which is
+split into terms once, however often it occurs, and each term takes over the counts.
 
 A chunk can give the same term as another chunk of the same document. To count
 documents once, each chunk carries their number and the first and last of them:
@@ -29,7 +29,7 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 UNIT = 1_000_000_000
-_CHUNKS_AT_ONCE = 200_000
+_CHUNKS_AT_ONCE = 500_000
 _ROWS_AT_ONCE = 2_048
 _COUNTS = "lang string, source string, chunk string, n bigint, documents bigint, first bigint, last bigint"
 
@@ -71,36 +71,44 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences of each kept term: ``lang``, ``source``, ``term``, ``count``.
+    """Occurrences of each kept term: ``lang``, ``term``, ``found`` (``source``
+    and ``count`` of each source that has it).
 
     ``docs`` has ``text``, ``lang`` and ``source`` without nulls. Every row is a document.
     """
     rows = docs.select("text", "lang", "source", F.monotonically_increasing_id().alias("row"))
-    chunks = stored(
-        rows.mapInArrow(_count_chunks, _COUNTS).groupBy("lang", "source", "chunk").agg(
-            F.sum("n").alias("n"), F.sum("documents").alias("documents"), F.min("first").alias("first"), F.max("last").alias("last")
-        ),
-        "chunks",
+    chunks = rows.mapInArrow(_count_chunks, _COUNTS).repartition("chunk").groupBy("lang", "source", "chunk").agg(
+        F.sum("n").alias("n"), F.sum("documents").alias("documents"), F.min("first").alias("first"), F.max("last").alias("last")
     )
-    terms = (
-        chunks.select("chunk").distinct()
-        .select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-        .groupBy("chunk", "term").agg(F.count("*").alias("times"))
+    uses = F.collect_list(F.struct("lang", "source", "n", "documents", "first", "last")).alias("uses")
+    each = stored(
+        chunks.groupBy("chunk").agg(uses)
+        .select("uses", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
+        .select("term", F.inline("uses")),
+        "chunk-terms",
+    )
+    # A term has at least as many documents as its commonest chunk in each source, and at most those of all chunks.
+    terms = stored(
+        each.groupBy("lang", "source", "term")
+        .agg(F.sum("n").alias("count"), F.max("documents").alias("least"), F.sum("documents").alias("most"))
+        .groupBy("lang", "term")
+        .agg(F.collect_list(F.struct("source", "count")).alias("found"), F.sum("least").alias("least"), F.sum("most").alias("most"))
+        .where(F.col("most") >= LEAST_DOCUMENTS),
+        "terms",
     )
-    each = stored(chunks.join(terms, "chunk"), "chunk-terms")
-    kept = (
-        each.select("lang", "term", "documents", F.explode(F.array("first", "last")).alias("row"))
-        .groupBy("lang", "term").agg(F.max("documents").alias("most"), F.countDistinct("row").alias("rows"))
-        .where(F.greatest("most", "rows") >= LEAST_DOCUMENTS).select("lang", "term")
+    sure = F.col("least") >= LEAST_DOCUMENTS
+    unsure = stored(terms.where(~sure).select("lang", "term"), "unsure-terms")
+    enough = (
+        each.join(small_side(unsure), ["lang", "term"]).select("lang", "term", F.explode(F.array("first", "last")).alias("row"))
+        .groupBy("lang", "term").agg(F.countDistinct("row").alias("documents")).where(F.col("documents") >= LEAST_DOCUMENTS)
     )
-    counts = each.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("count"))
-    return stored(counts.join(kept, ["lang", "term"]).select("lang", "source", "term", "count"), "term-counts")
+    columns = ["lang", "term", "found"]
+    return stored(terms.where(sure).select(columns).unionByName(terms.where(~sure).join(enough, ["lang", "term"]).select(columns)), "kept-terms")
 
 
-def _share(count: Column | str, total: str, terms: str) -> Column:
-    """A term's share of all occurrences in billionths, one of each term added, plus one."""
-    count = F.col(count) if isinstance(count, str) else count
-    return 1 + F.call_function("div", F.lit(UNIT).cast("decimal(10,0)") * (count + 1), F.col(total) + F.col(terms))
+def _share(count: Column, total: Column) -> Column:
+    """A term's share in billionths, plus one. ``total`` has all occurrences and one more for each term."""
+    return 1 + F.call_function("div", F.lit(UNIT).cast("decimal(10,0)") * (count + 1), total)
 
 
 def _gap(p: str, q: str) -> Column:
@@ -148,27 +156,34 @@ def source_divergence(docs: DataFrame, top: int = TOP_TERMS) -> DataFrame:
     square of the number of sources in a language, as the result does.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    counts = term_counts(docs)
-    by_lang = Window.partitionBy("lang")
-    sizes = counts.groupBy("lang").agg(F.countDistinct("term").alias("terms"), F.sum("count").alias("lang_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    groups = stored(
+    kept = term_counts(docs)
+    counts = kept.select("lang", "term", F.inline("found"))
+    sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"))
+    groups = (
         docs.select("lang", "source").distinct()
-        .join(totals, ["lang", "source"], "left").join(sizes, "lang", "left").fillna(0)
-        .withColumn("place", F.row_number().over(by_lang.orderBy("source")) - 1),
-        "source-groups",
+        .join(counts.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left")
+        .join(sizes, "lang", "left").fillna(0)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1)
+        .select("lang", "source", "place", "terms", (F.col("total") + F.col("terms")).alias("total"))
     )
-    shared = counts.join(small_side(groups), ["lang", "source"]).withColumn("p", _share("count", "total", "terms"))
+    groups = stored(groups, "source-groups")
 
-    rest = groups.where("terms > 0").groupBy("lang").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("place", _share(F.lit(0), "total", "terms").alias("p")))), lambda x: x["p"]
-        ).alias("rest")
+    known = F.array_sort(F.collect_list(F.struct("place", "source", "total"))).alias("known")
+    langs = groups.where("terms > 0").groupBy("lang").agg(known, F.first("terms").alias("terms")).select(
+        "lang", F.map_from_entries(F.transform("known", lambda x: F.struct(x["source"], x))).alias("known"),
+        F.transform("known", lambda x: _share(F.lit(0), x["total"])).alias("rest"),
+        F.aggregate("known", F.lit(0).cast("bigint"), lambda a, x: a + x["total"] - F.col("terms"), lambda a: a + F.col("terms")).alias("lang_total"),
+    )
+    lang_count = F.aggregate("found", F.lit(0).cast("bigint"), lambda a, x: a + x["count"])
+    shares = kept.join(small_side(stored(langs, "source-totals")), "lang").select(
+        "lang", "term", "rest", _share(lang_count, F.col("lang_total")).alias("q"),
+        F.transform("found", lambda x: F.struct(
+            x["source"].alias("source"), F.col("known")[x["source"]]["place"].alias("place"),
+            _share(x["count"], F.col("known")[x["source"]]["total"]).alias("p"),
+        )).alias("found"),
     )
-    vectors = shared.groupBy("lang", "term").agg(F.collect_list(F.struct("place", "p")).alias("found"))
     sums = (
-        vectors.join(small_side(stored(rest, "shares-of-missing-terms")), "lang")
-        .select("lang", F.col("found.place").alias("places"), F.col("found.p").alias("shares"), "rest")
+        shares.select("lang", F.col("found.place").alias("places"), F.col("found.p").alias("shares"), "rest")
         .mapInArrow(_pair_sums, "lang string, place int, other int, value bigint")
         .groupBy("lang", "place", "other").agg(F.sum("value").alias("value"))
     )
@@ -179,11 +194,9 @@ def source_divergence(docs: DataFrame, top: int = TOP_TERMS) -> DataFrame:
         .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
     )
 
-    whole = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
     best = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     terms = (
-        shared.join(whole, ["lang", "term"]).withColumn("q", _share("lang_count", "lang_total", "terms"))
-        .where("p > q")
+        shares.select("lang", "term", "q", F.inline("found")).where("p > q")
         .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _gap("p", "q").alias("value"))
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     )
