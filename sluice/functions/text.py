@@ -22,7 +22,7 @@ def csv_fields(line: Column | str, names: Sequence[str]) -> Column:
     Commas inside double quotes do not split, the quotes are removed, empty
     fields and missing trailing fields are null, extra fields are ignored.
     """
-    ddl = ", ".join(f"`{n}` string" for n in names)
+    ddl = ", ".join(f"`{n.replace('`', '``')}` string" for n in names)
     return F.from_csv(_col(line), ddl, CSV_OPTIONS)
 
 

@@ -10,6 +10,7 @@ file is counted once, and the counts become per-file offsets.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from csv import reader as split_csv
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -153,7 +154,7 @@ def csv_skip_rows(
     )
     if not header:
         raise ValueError("no header line found")
-    names = [n.strip().strip('"') for n in header[0].line.split(",")]
+    names = [n.strip() for n in next(split_csv([header[0].line]))]
     body = lines.where(F.col("line_no") > header_no + after_header)
     return body.select(csv_fields("line", names).alias("f")).select("f.*")
 

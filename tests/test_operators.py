@@ -48,6 +48,10 @@ def test_csv_skip_rows_before_and_after_header(spark):
     for folder, kw in ((before, {"before_header": 1}), (after, {"after_header": 1})):
         got = sorted(tuple(r) for r in csv.csv_skip_rows(spark, folder, **kw).collect())
         assert got == [("1", "a"), ("2", "b,c")]
+    quoted = ws.folder("quoted")
+    _write(quoted, "x.csv", "junk\n\"debt, total\",\"the \"\"`note`\"\"\"\n\"1,5\",a\n")
+    found = csv.csv_skip_rows(spark, quoted, before_header=1)
+    assert found.columns == ["debt, total", 'the "`note`"'] and [tuple(r) for r in found.collect()] == [("1,5", "a")]
 
 
 def test_typed_csv_binds_by_position_and_nulls_bad_values(spark):
