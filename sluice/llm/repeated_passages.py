@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.scratch import stored
+from sluice.llm.scratch import small_side, stored
 from sluice.llm.words import Words, mix, slices, words_of
 from sluice.session import read_table
 
@@ -212,14 +212,16 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     hits = stored(found.join(shared, "symbol"), "shared-phrases")
     whole = hits.where("not several and doc_id > first")
     mixed = hits.where("several").drop("first")
-    mixed = stored(mixed.join(mixed.groupBy("phrase").agg(F.min("doc_id").alias("first")), "phrase"), "mixed-phrases")
+    # Stored on its own, a result with one row for each key is broadcast or lets Spark split the hot keys of the join.
+    firsts = stored(mixed.groupBy("phrase").agg(F.min("doc_id").alias("first")), "first-phrases")
+    mixed = stored(mixed.join(small_side(firsts), "phrase"), "mixed-phrases")
     windows = stored(
         _with_spans(docs, mixed.where("doc_id = first"), "inner").select("doc_id", "mark", "text", "spans")
         .mapInArrow(_window_rows(window), f"{about}, low bigint, high bigint"),
         "windows",
     )
     earlier = windows.groupBy("low", "high").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    single = windows.join(earlier, ["low", "high"]).where("doc_id > first")
+    single = windows.join(small_side(stored(earlier, "shared-windows")), ["low", "high"]).where("doc_id > first")
     gone = whole.select("doc_id", "mark", "span").unionByName(
         mixed.where("doc_id > first").select("doc_id", "mark", "span")
     ).unionByName(single.select("doc_id", "mark", "span"))
