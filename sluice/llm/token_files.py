@@ -20,12 +20,12 @@ import os
 import re
 import struct
 import uuid
-from collections import ChainMap
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import xxhash
 import zstandard
@@ -33,15 +33,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.scratch import shuffle_width, stored
-from sluice.llm.words import slices
+from sluice.llm.words import Words, slices, words_of
 from sluice.session import read_table, scratch_root
 
 END_ID = 1
 INDEX_MAGIC, SEEK_MAGIC, SEEK_FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NO_ID = -(2**63)
-_CACHED_WORDS = 800_000
+_SLOTS = 1 << 21
+_IDS_KEPT = 8
 _WORDS_AT_ONCE = 10_000
-_EDGE = re.compile(rb"[.,](?<=[a-z].)(?=[ \n]|\Z)")
+_MARK = "\x01"
 
 
 class WordEncoder:
@@ -50,6 +51,10 @@ class WordEncoder:
     This gives the ids of the whole text for tokenizers that drop white space
     and never join characters across it. If the tokenizer ignores case, and
     splits off a full stop or comma, fewer different words remain to encode.
+
+    Words are remembered in a table of fixed size under a 64-bit hash. A new
+    word takes the slot of an older one with the same last bits, so memory
+    doesn't grow with the vocabulary.
     """
 
     def __init__(self, path: str):
@@ -59,32 +64,91 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.type = np.dtype("<u2" if size <= 65_536 else "<u4")
-        self.known: dict[bytes, bytes] = {}
+        self.keys = np.zeros(_SLOTS, np.uint64)
+        self.keys[0] = 1  # an empty slot must not match the hash 0
+        self.sizes = np.zeros(_SLOTS, np.uint8)
+        self.kept = np.zeros((_SLOTS, _IDS_KEPT), self.type)
         ids = lambda x: self.tokenizer.encode(x, add_special_tokens=False).ids
         self.plain = ids("Words") == ids("words") and all(ids("words" + c) == ids("words") + ids(c) for c in ".,")
-
-    def words(self, text: str | None) -> list[bytes]:
-        raw = (text or "").encode()
-        if self.plain and b"<|" not in raw:  # special tokens are matched as they stand
-            raw = _EDGE.sub(rb" \g<0>", raw.lower())
-        return raw.split()
-
-    def ids_of(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        mark = ids(_MARK)
+        self.mark = mark[0] if len(mark) == 1 and ids(f"a {_MARK} b") == ids("a") + mark + ids("b") else None
+        whole = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.odd = "|".join(re.escape(x) for x in [*whole, _MARK])
+
+    def ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each word, and all ids in one row."""
+        sizes, flat = [np.zeros(0, np.int64)], [np.zeros(0, self.type)]
+        many = 1 if self.mark is None else 100
         for k in range(0, len(words), _WORDS_AT_ONCE):  # encodings are bulky, so few exist at a time
-            part = words[k : k + _WORDS_AT_ONCE]
-            found = self.tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)
-            yield from zip(part, (np.array(x.ids, self.type).tobytes() for x in found))
-
-    def encode(self, texts: Iterable[str | None], end: int) -> Iterator[bytes]:
+            some = words[k : k + _WORDS_AT_ONCE]
+            texts = [f" {_MARK} ".join(some[i : i + many]) for i in range(0, len(some), many)]
+            for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                ids = np.array(found.ids, self.type)
+                cut = ids == self.mark if many > 1 else np.zeros(len(ids), bool)
+                sizes.append(np.diff(np.flatnonzero(cut), prepend=-1, append=len(ids)) - 1)
+                flat.append(ids[~cut])
+        return np.concatenate(sizes), np.concatenate(flat)
+
+    def whole(self, text: str) -> bytes:
+        """The ids of a text with special tokens or marks, which can't be looked up word by word."""
+        words = text.encode().split()
+        parts = (b" ".join(words[k : k + _WORDS_AT_ONCE]).decode() for k in range(0, len(words), _WORDS_AT_ONCE))
+        return b"".join(np.array(self.tokenizer.encode(x, add_special_tokens=False).ids, self.type).tobytes() for x in parts)
+
+    def encode(self, texts: pa.Array, end: int) -> Iterator[bytes]:
         """The packed ids of each text, followed by ``end``; null counts as empty."""
-        texts = [self.words(x) for x in texts]
-        new = list(set().union(*texts).difference(self.known))
-        room = max(0, _CACHED_WORDS - len(self.known))
-        self.known.update(self.ids_of(new[:room]))
-        known = self.known if len(new) <= room else ChainMap(self.known, dict(self.ids_of(new[room:])))
+        texts = texts.cast(pa.large_string()).fill_null("")
+        odd = pc.match_substring_regex(texts, self.odd, ignore_case=True)
+        words = words_of(pc.if_else(odd, "", texts), fold=self.plain)
+        if self.plain:
+            words = _split_edges(words)
+        hashes, which = np.unique(words.hashes(), return_inverse=True)
+        slot = (hashes % _SLOTS).astype(np.int64)
+        hit = self.keys[slot] == hashes
+        old, new = np.flatnonzero(hit), np.flatnonzero(~hit)
+        at = np.empty(len(hashes), np.int64)
+        at[which] = np.arange(len(which))
+        raw = words.data.tobytes()
+        found, ids = self.ids_of([raw[a:b].decode() for a, b in zip(words.start[at[new]].tolist(), words.end[at[new]].tolist())])
+
+        sizes = np.empty(len(hashes), np.int64)
+        sizes[old], sizes[new] = self.sizes[slot[old]], found
+        pool = np.concatenate([self.kept[slot[old]][np.arange(_IDS_KEPT) < sizes[old, None]], ids])
+        order = np.concatenate([old, new])
+        start = np.empty(len(hashes), np.int64)
+        start[order] = np.cumsum(sizes[order]) - sizes[order]
+        self._keep(hashes[new], slot[new], found, ids)
+
+        each = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(each)])
+        out = pool[np.repeat(start[which] - ends[:-1], each) + np.arange(ends[-1])]
         last = np.array([end], self.type).tobytes()
-        for words in texts:
-            yield b"".join(map(known.__getitem__, words)) + last
+        bounds = ends[words.first].tolist()
+        for k, (a, b, special) in enumerate(zip(bounds, bounds[1:], odd.to_pylist())):
+            yield (self.whole(texts[k].as_py()) if special else out[a:b].tobytes()) + last
+
+    def _keep(self, hashes: np.ndarray, slot: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Remember new words, but for those with very many ids."""
+        fits = sizes <= _IDS_KEPT
+        _, one = np.unique(slot[fits], return_index=True)  # two new words may want the same slot
+        chosen = np.flatnonzero(fits)[one]
+        rows = np.zeros((len(chosen), _IDS_KEPT), self.type)
+        inside = np.arange(_IDS_KEPT) < sizes[chosen, None]
+        rows[inside] = ids[((np.cumsum(sizes) - sizes)[chosen, None] + np.arange(_IDS_KEPT))[inside]]
+        self.keys[slot[chosen]], self.sizes[slot[chosen]], self.kept[slot[chosen]] = hashes[chosen], sizes[chosen], rows
+
+
+def _split_edges(words: Words) -> Words:
+    """Make a full stop or comma after a letter, at the end of a word, a word of its own."""
+    last, before = words.data[words.end - 1], words.data[np.maximum(words.end - 2, 0)]
+    edge = ((last == ord(".")) | (last == ord(","))) & (before >= ord("a")) & (before <= ord("z")) & (words.end - words.start > 1)
+    of = np.repeat(np.arange(len(edge)), 1 + edge)
+    second = np.zeros(len(of), bool)
+    second[1:] = of[1:] == of[:-1]
+    start = np.where(second, words.end[of] - 1, words.start[of])
+    end = np.where(second, words.end[of], words.end[of] - edge[of])
+    moved = np.concatenate([[0], np.cumsum(1 + edge)])
+    return Words(words.data, start, end, words.row[of], moved[words.first])
 
 
 @lru_cache(maxsize=1)
@@ -164,7 +228,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = END_ID
             for batch in slices(batches):
                 ids = batch.column("doc_id").to_pylist()
                 first.append(ids[0])
-                yield from zip(ids, encoder.encode(batch.column("text").to_pylist(), end))
+                yield from zip(ids, encoder.encode(batch.column("text"), end))
 
         rows = documents()
         head = next(rows, None)
