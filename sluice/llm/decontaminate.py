@@ -4,9 +4,9 @@ A document leaks an item if some window of it, as long as the item, has a
 weighted similarity of at least 75 % to the item over five-word shingles,
 each weighted by how often it occurs.
 
-Windows slide word by word. Those without any shingle of the benchmark have a
-similarity of zero and are skipped at once. The others get a SimHash
-fingerprint. An index finds all items whose fingerprint differs in at most 23
+Windows slide word by word, at every length that an item has. A window can only
+reach 75 % if 6 of 7 shingles stand somewhere in the benchmark; others are
+skipped at once. The rest get a SimHash fingerprint. An index finds all items whose fingerprint differs in at most 23
 of 64 bits: it splits fingerprints into eight bytes, and two that close differ
 in at most two bits of some byte. What it finds is compared exactly.
 """
@@ -28,13 +28,23 @@ PERCENT = 75
 RADIUS = 23
 BLOCK_ITEMS = 5_000
 _BYTES = 8
-
-
-def fingerprints(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """SimHash of each run of shingles: eight bytes; a bit is the majority of that bit in the run."""
-    bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, _BYTES), axis=1, bitorder="little").astype(np.int32)
-    sums = np.add.reduceat(2 * bits - 1, first[:-1], axis=0)
-    return np.packbits(sums > 0, axis=1, bitorder="little")
+_STRETCH = 8_192
+
+
+def fingerprints(shingles: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """SimHash of runs of shingles, in ascending order: eight bytes; a bit is the majority of that bit in the run."""
+    out = np.empty((len(start), _BYTES), np.uint8)
+    a = 0
+    while a < len(start):  # sums are kept for a bounded stretch of the text at a time
+        low = int(start[a])
+        b = max(a + 1, int(np.searchsorted(start, low + _STRETCH)))
+        bits = np.unpackbits(shingles[low : int(end[a:b].max())].view(np.uint8).reshape(-1, _BYTES), axis=1, bitorder="little")
+        sums = np.zeros((len(bits) + 1, 8 * _BYTES), np.int32)
+        np.cumsum(bits, axis=0, out=sums[1:])
+        ones = sums[end[a:b] - low] - sums[start[a:b] - low]
+        out[a:b] = np.packbits(2 * ones > (end[a:b] - start[a:b])[:, None], axis=1, bitorder="little")
+        a = b
+    return out
 
 
 @dataclass
@@ -58,7 +68,7 @@ class Items:
             return None
         words = words_of(pa.array([rows[i][1] for i in keep], pa.string()))
         shingles, first = shingles_of(words)
-        prints = fingerprints(shingles, first)
+        prints = fingerprints(shingles, first[:-1], first[1:])
         value = np.arange(256, dtype=np.uint8)
         near = np.stack([
             np.bitwise_count(value[:, None] ^ prints[None, :, b]) <= RADIUS // _BYTES for b in range(_BYTES)
@@ -69,32 +79,28 @@ class Items:
     def find(self, shingles: np.ndarray, percent: int) -> list[tuple[int, int, int, float]]:
         """Leaks in one text's shingles: item, first word, words and similarity of the best window."""
         low = np.searchsorted(self.known, shingles)
-        hits = np.flatnonzero(self.known[np.minimum(low, len(self.known) - 1)] == shingles)
-        if not len(hits):
+        hit = self.known[np.minimum(low, len(self.known) - 1)] == shingles
+        if not hit.any():
             return []
-        high = np.searchsorted(self.known, shingles[hits], "right")
-        count = high - low[hits]
-        at = np.repeat(low[hits] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        place = self.places[at]
-        item = np.searchsorted(self.first, place, "right") - 1
-        size = np.diff(self.first)[item]
-        start = np.repeat(hits, count) - (place - self.first[item])
-        a, b = np.maximum(start, 0), np.minimum(start + size, len(shingles))
-        windows = np.unique(np.stack([a, b], 1), axis=0)
+        low = np.unique(low[hit])
+        count = np.searchsorted(self.known, self.known[low], "right") - low
+        place = self.places[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        sizes = np.diff(self.first)
+        hits = np.concatenate([[0], np.cumsum(hit)])
         best: dict[int, tuple] = {}
-        for part in np.array_split(windows, -(-len(windows) // 20_000)):
-            sizes = part[:, 1] - part[:, 0]
-            first = np.concatenate([[0], np.cumsum(sizes)])
-            inside = np.arange(first[-1]) - np.repeat(first[:-1] - part[:, 0], sizes)
-            prints = fingerprints(shingles[inside], first)
-            for i, (start, end) in enumerate(part.tolist()):
-                close = self.near[np.arange(_BYTES), prints[i]].any(axis=0)
-                close = np.flatnonzero(close)
-                close = close[np.bitwise_count(self.prints[close] ^ prints[i]).sum(axis=1) <= RADIUS]
+        for size in np.unique(sizes[np.searchsorted(self.first, place, "right") - 1]).tolist():
+            width = min(size, len(shingles))  # a text shorter than the item is one window
+            shared = hits[width:] - hits[: len(hits) - width]
+            # With m shared shingles the similarity is m / (width + size - m) at most.
+            starts = np.flatnonzero((100 + percent) * shared >= percent * (width + size))
+            prints = fingerprints(shingles, starts, starts + width)
+            for start, own in zip(starts.tolist(), prints):
+                close = np.flatnonzero(self.near[np.arange(_BYTES), own].any(axis=0) & (sizes == size))
+                close = close[np.bitwise_count(self.prints[close] ^ own).sum(axis=1) <= RADIUS]
                 for k in close.tolist():
-                    value = similarity(shingles[start:end], self.shingles[self.first[k] : self.first[k + 1]])
+                    value = similarity(shingles[start : start + width], self.shingles[self.first[k] : self.first[k + 1]])
                     if 100 * value >= percent and (k not in best or value > best[k][3]):
-                        best[k] = (self.ids[k], start, end - start + SHINGLE - 1, value)
+                        best[k] = (self.ids[k], start, width + SHINGLE - 1, value)
         return list(best.values())
 
 

@@ -156,6 +156,24 @@ def test_token_files_round_trip(spark, docs, none, tokenizer, tmp_path):
     assert token_files.token_digests(none).count() == 0
 
 
+def test_words_are_encoded_as_in_their_text(tokenizer, monkeypatch):
+    """Invented texts with special tokens, marks and edges, and a table so small that words push each other out."""
+    from tokenizers import Tokenizer
+
+    texts = [
+        None, "", " \t", "Hello, <|endoftext|>World.", "<|ENDOFTEXT|> a", "a\x01b \x01 c", "x." * 50 + " " + "y" * 3000,
+        "a b \u0301x \u00c9. \u00c9a, A.", ".,", ". ,", "a., b,. 1.", prose(5, 500), "\u00a0 \u0085x",
+    ]
+    plain = Tokenizer.from_file(tokenizer)
+    expected = [[*plain.encode(x or "", add_special_tokens=False).ids, 1] for x in texts]
+    for slots in (token_files._SLOTS, 4):
+        monkeypatch.setattr(token_files, "_SLOTS", slots)
+        encoder = token_files.WordEncoder(tokenizer)
+        for _ in range(2):  # the second time, some words are remembered
+            found = encoder.encode(pa.array(texts), 1)
+            assert [np.frombuffer(x, encoder.type).tolist() for x in found] == expected
+
+
 def test_a_damaged_frame_is_noticed(tmp_path):
     import pyarrow.fs as pafs
 
@@ -185,6 +203,27 @@ def test_benchmark_passages_are_found_and_clean_texts_are_not(spark, docs, none)
     assert decontaminate.leaks(docs, items.limit(0)).count() == 0 and decontaminate.leaks(none, items).count() == 0
 
 
+def test_changed_benchmark_passages_are_found_as_by_brute_force():
+    """Invented items in noise, with a word changed or added, or their halves swapped."""
+    pick = random.Random(11)
+    rows = [(k, prose(1_000 + k, pick.randrange(8, 81))) for k in range(150)]
+    items = decontaminate.Items.of(rows)
+    reached = found = 0
+    for k, text in rows:
+        words = text.split()
+        half = len(words) // 2
+        changed = [["new", *words[1:]], [*words[:half], "new", *words[half:]], [*words[half:], *words[:half]]][k % 3]
+        document = f"{prose(2_000 + k, 40)} {' '.join(changed)} {prose(3_000 + k, 40)}"
+        item, whole = (shingles_of(words_of(pa.array([x])))[0] for x in (text, document))
+        windows = (whole[a : a + len(item)] for a in range(len(whole) - len(item) + 1))
+        best = max(decontaminate.similarity(w, item) for w in windows)
+        leaks = [x for x in items.find(whole, 75) if x[0] == k]
+        assert not leaks or leaks[0][3] >= 0.75 and best >= 0.75
+        reached += best >= 0.75
+        found += bool(leaks)
+    assert reached > 70 and found >= 0.9 * reached
+
+
 # Invented personal data: none of these belongs to anyone.
 PERSONAL = [
     "1.2.3.4.5.6.7.8 a@b.c%d@e.f x@y..z 😀 +1 (23) 456-7890 12 4111 1111 1111 1111", "4111-1111-1111-1111 1 4111111111111111  4111111111111111",
