@@ -152,7 +152,7 @@ def _odds(p):
     return F.log(p / (1 - p))
 
 
-def site_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
+def site_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", key: str = "doc_id") -> DataFrame:
     """Judge every row of ``docs``: ``doc_id``, ``host``, ``path``, ``text_score``
     (the classifier alone), ``host_share``, ``path_share`` (unwanted documents, after
     shrinking), ``score`` (all evidence) and ``keep``.
@@ -160,7 +160,8 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path:
     ``docs`` has ``doc_id``, ``text`` and the columns named by ``host`` and ``path``,
     ``labels`` has ``doc_id`` and a boolean ``unwanted``; other columns are ignored.
     A null host or path counts as a site of its own. A text without words has no
-    evidence of its own and is kept. Repeated rows are judged each. Without labels
+    evidence of its own and is kept. Repeated rows are judged each; ``key`` names
+    another column to return as ``doc_id``, to tell them apart. Without labels
     only the format counts as normal, and all is kept; an empty table gives an
     empty result.
     """
@@ -176,7 +177,7 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path:
 
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     scored = stored(
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text(host).alias("host"), text(path).alias("path"), F.col("text").cast("string").alias("text"))
+        docs.select(F.col(key).cast("bigint").alias("doc_id"), text(host).alias("host"), text(path).alias("path"), F.col("text").cast("string").alias("text"))
         .mapInArrow(judge, "doc_id bigint, host string, path string, words bigint, text_score double"),
         "scored",
     )
