@@ -13,43 +13,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import decontaminate, jaccard, mixing, quality, token_files
-from sluice.llm.scratch import small_side, stored
+from sluice.llm.scratch import numbered, small_side, stored
 from sluice.session import read_table, scratch_root
 
 
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The records of numbered rows whose number isn't among the ``doc_id`` of ``dropped``."""
+    numbers = small_side(stored(dropped.select(F.col("doc_id").alias("row")), "dropped"))
+    return rows.join(numbers, "row", "left_anti").select("record.*")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    judged = quality.site_quality(docs, quality.unwanted_labels(read_table(spark, source_dir, "labels")))
-    rejected = stored(judged.where("not keep").select("doc_id"), "rejected")
-    return docs.join(small_side(rejected), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that the quality classifier rejects.
+
+    Each row is judged on its own, also without a ``doc_id`` or with a repeated
+    one. Null and empty texts stay.
+    """
+    rows = numbered(docs)
+    texts = rows.select("row", *(F.col(f"record.{c}").alias(c) for c in ("doc_id", "text", "source", "lang")))
+    judged = quality.site_quality(texts, quality.unwanted_labels(read_table(spark, source_dir, "labels")), key="row")
+    return _without(rows, judged.where("not keep"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard.similarity_components(docs)
-    copies = stored(groups.where("component_id != doc_id").select("doc_id"), "copies")
-    return docs.join(small_side(copies), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each group of near duplicates.
+
+    Rows are told apart by their place, so of a row that is repeated with its
+    ``doc_id``, or has none, one stays too. Null and empty texts all stay.
+    """
+    rows = numbered(docs)
+    groups = jaccard.similarity_components(rows.select(F.col("row").alias("doc_id"), F.col("record.text").alias("text")))
+    return _without(rows, groups.where("component_id != doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; null and empty texts stay."""
     return decontaminate.without_leaks(docs, read_table(spark, source_dir, "benchmark"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat documents so that each language gets its share of the words; none is lost."""
-    rates = mixing.mixing_rates(docs, mixing.by_language(docs), mixing.LANGUAGES)
-    times = mixing.copies(F.col("rate"), F.col("doc_id"))
-    more = stored(rates.select("doc_id", times.alias("times")).where("times > 1").dropDuplicates(["doc_id"]), "copies")
-    # The document travels as one column, so its own columns can have any names.
-    whole = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"))
-    repeated = whole.join(small_side(more.withColumnRenamed("doc_id", "id")), "id", "left")
-    times_each = F.array_repeat("document", F.coalesce("times", F.lit(1)))
-    return repeated.select(F.explode(times_each).alias("document")).select("document.*")
+    """Repeat documents so that each language gets its share of the words; none is lost.
+
+    Each row has a rate of its own. Rows without words occur once.
+    """
+    rows = numbered(docs)
+    texts = rows.select(F.col("row").alias("doc_id"), F.col("record.text").alias("text"))
+    rates = mixing.mixing_rates(texts, mixing.by_language(docs), mixing.LANGUAGES)
+    times = F.when(F.col("n_words") > 0, mixing.copies(F.col("rate"), F.col("doc_id"))).otherwise(1)
+    more = stored(rates.select(F.col("doc_id").alias("row"), times.alias("times")).where("times > 1"), "copies")
+    times_each = F.array_repeat("record", F.coalesce("times", F.lit(1)))
+    return rows.join(small_side(more), "row", "left").select(F.explode(times_each).alias("record")).select("record.*")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Write the documents to token files, and describe each as read back from them."""
+    """Write the documents to token files, and describe each row as read back from them.
+
+    Null and empty texts have just the end id.
+    """
     return token_files.token_digests(docs)
 
 
