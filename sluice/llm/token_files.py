@@ -39,7 +39,7 @@ from sluice.session import read_table, scratch_root
 END_ID = 1
 INDEX_MAGIC, SEEK_MAGIC, SEEK_FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NO_ID = -(2**63)
-_SLOTS = 1 << 21
+_SLOTS = 1 << 20
 _IDS_KEPT = 8
 _WORDS_AT_ONCE = 10_000
 _MARK = "\x01"

@@ -9,6 +9,7 @@ alone: they are equal on every machine and in every run.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -147,6 +148,14 @@ def shingles_of(words: Words, hashes: np.ndarray | None = None, size: int = SHIN
     return mix(out), first
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; a Spark worker process lives on after its task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``size`` bytes of text at most.
 
@@ -162,3 +171,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + size, "right")) - 1)
             yield batch.slice(a, b - a)
             a = b
+    release_memory()
