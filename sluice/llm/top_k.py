@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.scratch import shuffle_width, stored
+from sluice.llm.scratch import stored
 from sluice.session import read_table
 
 SCALE = 256
 LOW_BITS = 3
 BLOCK_ROWS = 32_768
 BLOCK_QUERIES = 256
+#: Query blocks that a task compares with its rows.
+TASK_QUERY_BLOCKS = 256
 
 
 class BitSlicedBlock:
@@ -160,7 +162,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     empty table gives an empty result. Blocks of queries meet blocks of rows, so
     no task or broadcast ever holds a whole table.
     """
-    spark = vectors.sparkSession
     x = F.col("embedding")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     whole = F.transform(x, lambda v: F.floor(v.cast("double") * SCALE)).alias("vector")
@@ -169,13 +170,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         usable = frame.where(F.col("vec_id").isNotNull() & x.isNotNull()).where(finite).select(F.col("vec_id").cast("bigint").alias("vec_id"), whole)
         return usable.mapInArrow(_blocks(rows), "ids binary, vectors binary, width int").toDF(*names)
 
-    cells = shuffle_width(spark)
-    rows = stored(blocks(vectors, BLOCK_ROWS, ["ids", "vectors", "width"]), "vector-blocks").withColumn(
-        "cell", F.pmod(F.xxhash64("ids"), F.lit(cells)).cast("int")
-    )
-    asked = stored(blocks(queries, BLOCK_QUERIES, ["q_ids", "q_vectors", "q_width"]), "query-blocks").withColumn(
-        "cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1)))
-    )
+    rows = stored(blocks(vectors, BLOCK_ROWS, ["ids", "vectors", "width"]), "vector-blocks")
+    asked = stored(blocks(queries, BLOCK_QUERIES, ["q_ids", "q_vectors", "q_width"]), "query-blocks")
+    asked = asked.coalesce(-(-asked.count() // TASK_QUERY_BLOCKS) or 1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, block = None, None
@@ -192,7 +189,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 ["query_id", "vec_id", "score"],
             )
 
-    best = rows.join(asked, "cell").mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    best = rows.crossJoin(asked).mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

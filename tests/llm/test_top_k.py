@@ -27,3 +27,17 @@ def test_few_and_no_rows(spark):
     frame = spark.createDataFrame([(0, [1.0, -1.0]), (1, [0.5])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in top_k.nearest(frame, frame.where("vec_id = 0")).collect()] == [(0, 1, 1, 256 * 128)]
     assert top_k.nearest(frame.limit(0), frame).count() == 0
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_queries_are_stored_and_sent_once(spark, limit):
+    """Queries must not be multiplied before they meet the rows, or a broadcast of them outgrows the driver."""
+    frame = spark.createDataFrame([(i, [i / 8, 1.0]) for i in range(20)], "vec_id long, embedding array<double>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        found = top_k.nearest(frame, frame.where("vec_id < 2"), 2)
+        assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+        assert [r.vec_id for r in found.orderBy("query_id", "rank").collect()] == [1, 2, 19, 18]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
