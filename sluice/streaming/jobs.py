@@ -15,19 +15,22 @@ sink commits each batch through Spark's own sink log.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from sluice.operators.latest import latest_per_key
 from sluice.operators.relational import group_count
 from sluice.operators.versioned import VersionedTable
 from sluice.sources.files import remove_folder
 
+#: Keys are reduced in so many groups per micro-batch; a task holds one group's keys at a time.
+KEY_GROUPS = 1024
+
 
 def _trigger(writer, trigger: str | None):
     """``None`` processes what is available and stops; otherwise a
@@ -230,25 +233,19 @@ def arrival_sessions(stream: DataFrame, event_time: str, key: str, gap_minutes:
 def first_seen(stream: DataFrame, key: str, order: str) -> DataFrame:
     """Emit one row per key, the first time the key appears: among the
     rows of the micro-batch that first holds it, the one lowest in
-    ``order``. A seen-flag per key lives in the state store, so later rows
-    for the key are dropped across triggers and restarts."""
-    out_schema = stream.schema
-    state_schema = StructType([StructField("seen", BooleanType())])
-
-    def emit_once(keys, frames, state: GroupState):
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        best = None
-        for frame in frames:  # keep one candidate row, never the whole group
-            candidate = frame.sort_values(order, kind="stable").head(1)
-            if best is None or candidate[order].iloc[0] < best[order].iloc[0]:
-                best = candidate
-        if best is not None:
-            state.update((True,))
-            yield best
-
-    return stream.groupBy(key).applyInPandasWithState(
-        emit_once, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+    ``order``. Each micro-batch is reduced to that row per key, many keys at
+    a time. Spark's own de-duplication then remembers the keys, so later rows
+    for a key are dropped across triggers and restarts."""
+
+    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: list[pa.RecordBatch] = []
+        for batch in batches:  # keep one candidate row per key, never all rows
+            rows = pa.Table.from_batches([*best, batch])
+            rows = rows.take(pc.sort_indices(rows, sort_keys=[(order, "ascending")], null_placement="at_end"))
+            places = pa.table([rows[key], pa.array(range(len(rows)), pa.int64())], ["key", "place"])
+            first = places.group_by("key").aggregate([("place", "min")])["place_min"]
+            best = rows.take(first).combine_chunks().to_batches()
+        yield from best
+
+    groups = F.pmod(F.hash(key), F.lit(KEY_GROUPS))
+    return stream.groupBy(groups).applyInArrow(lowest, stream.schema).dropDuplicates([key])

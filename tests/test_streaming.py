@@ -90,6 +90,20 @@ def test_first_seen_emits_each_key_once_across_restarts(spark):
     assert got == [("a", 0), ("b", 1), ("c", 3)]
 
 
+def test_first_seen_takes_many_keys_at_a_time(spark):
+    """Null keys count as one key. Spark remembers the keys; a Python call for each would be too slow for large tables."""
+    ws = new_workspace(spark, "st_many")
+    at = _t("2026-01-01 00:00:00")
+    table = _source(spark, ws, [(k, at, float(b), b) for b in (2, 1, 3) for k in [None, *map(str, range(500))]])
+    first = jobs.first_seen(jobs.stream_table_source(spark, table), "k", "b")
+    out = ws.folder("first")
+    jobs.stream_file_sink(first, out, ws.folder("ck"), None).awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 501 and {r.k for r in rows} == {None, *map(str, range(500))}
+    assert {(r.b, r.v) for r in rows} == {(1, 1.0)}
+    assert "Deduplicate" in first._jdf.queryExecution().analyzed().toString()
+
+
 def test_keyed_merge_is_replay_safe(spark):
     ws = new_workspace(spark, "st_merge")
     table = _source(spark, ws, [("a", _t("2026-01-01 00:00:00"), 1.0, 0)])
