@@ -12,11 +12,11 @@ with fewer than three, these two are all there are.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,45 +29,53 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 UNIT = 1_000_000_000
-_CHUNKS_AT_ONCE = 500_000
+_CHUNKS_AT_ONCE = 2_500_000
+#: Counts below this, times UNIT, fit a long.
+_SMALL = 9_000_000_000
 _ROWS_AT_ONCE = 2_048
 _COUNTS = "lang string, source string, chunk string, n bigint, documents bigint, first bigint, last bigint"
 
 
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of every chunk per language and source."""
-    groups: dict[tuple[str, str], dict[bytes, list[int]]] = {}
-    size = 0
+def _counted(docs: pa.Table) -> pa.RecordBatch:
+    """Occurrences and documents of every chunk per language and source. ``docs`` are in order of ``row``."""
+    split = docs["chunks"].combine_chunks()
+    chunks = split.flatten().dictionary_encode()
+    width = max(1, len(chunks.dictionary))
+    document = np.repeat(np.arange(len(docs)), split.value_lengths().to_numpy())
+    found, n = np.unique(document * width + chunks.indices.to_numpy(), return_counts=True)
+    document, chunk = np.divmod(found, width)
+
+    names = [docs[c].combine_chunks().dictionary_encode() for c in ("lang", "source")]
+    lang, source = (x.indices.to_numpy().astype(np.int64) for x in names)
+    sources = len(names[1].dictionary)
+    key = (lang * sources + source)[document] * width + chunk
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    starts = np.flatnonzero(np.diff(key, prepend=-1))
+    ends = np.append(starts[1:], len(key))
+    row = docs["row"].to_numpy()[document[order]]
+    group, chunk = np.divmod(key[starts], width)
+    return pa.RecordBatch.from_arrays(
+        [names[0].dictionary.take(pa.array(group // sources)), names[1].dictionary.take(pa.array(group % sources)),
+         chunks.dictionary.take(pa.array(chunk)),
+         *map(pa.array, (np.add.reduceat(n[order], starts), ends - starts, row[starts], row[ends - 1]))],
+        ["lang", "source", "chunk", "n", "documents", "first", "last"],
+    )
 
-    def flush():
-        for (lang, source), found in groups.items():
-            if not found:
-                continue
-            n, documents, first, last = np.array(list(found.values())).T
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(n)), pa.array([source] * len(n)), pa.array(list(found), pa.binary()).cast(pa.string()),
-                 *map(pa.array, (n, documents, first, last))],
-                ["lang", "source", "chunk", "n", "documents", "first", "last"],
-            )
 
+def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut texts into chunks, and count those of many documents at once."""
+    held: list[pa.Table] = []
+    size = 0
     for batch in slices(batches):
-        columns = [batch.column(c).to_pylist() for c in ("lang", "source", "row")]
-        for lang, source, row, text in zip(*columns, batch.column("text").cast(pa.binary()).to_pylist()):
-            found = groups.setdefault((lang, source), {})
-            before = len(found)
-            for chunk, n in Counter(text.lower().split()).items():
-                seen = found.get(chunk)
-                if seen is None:
-                    found[chunk] = [n, 1, row, row]
-                else:
-                    seen[0] += n
-                    seen[1] += 1
-                    seen[3] = row
-            size += len(found) - before
+        split = pc.ascii_split_whitespace(pc.ascii_lower(batch.column("text")))
+        held.append(pa.table([*map(batch.column, ("lang", "source", "row")), split], ["lang", "source", "row", "chunks"]))
+        size += len(split.flatten())
         if size > _CHUNKS_AT_ONCE:
-            yield from flush()
-            groups, size = {}, 0
-    yield from flush()
+            yield _counted(pa.concat_tables(held))
+            held, size = [], 0
+    if size:
+        yield _counted(pa.concat_tables(held))
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -108,7 +116,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 def _share(count: Column, total: Column) -> Column:
     """A term's share in billionths, plus one. ``total`` has all occurrences and one more for each term."""
-    return 1 + F.call_function("div", F.lit(UNIT).cast("decimal(10,0)") * (count + 1), total)
+    share = [F.call_function("div", F.lit(UNIT).cast(kind) * (count + 1), total) for kind in ("bigint", "decimal(10,0)")]
+    return 1 + F.when(count < _SMALL, share[0]).otherwise(share[1])
 
 
 def _gap(p: str, q: str) -> Column:

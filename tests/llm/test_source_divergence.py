@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from sluice.llm import source_divergence
@@ -62,3 +63,22 @@ def test_divergence_equals_plain_counts(spark, monkeypatch, chunks_at_once):
 
 def test_no_rows(spark):
     assert source_divergence.source_divergence(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
+
+
+def test_documents_are_counted_together():
+    """One row per language, source and chunk for many documents, also across batches."""
+    texts = ["Ab ab\tx", "aB", " ", "x", "ab"]
+    docs = pa.table({"text": texts, "lang": ["en"] * 5, "source": ["a", "a", "a", "b", "a"], "row": pa.array([3, 4, 5, 6, 9], pa.int64())})
+    rows = [r for b in source_divergence._count_chunks(iter(docs.to_batches(max_chunksize=2))) for r in b.to_pylist()]
+    assert sorted(tuple(r.values()) for r in rows if r["chunk"]) == [
+        ("en", "a", "ab", 4, 3, 3, 9), ("en", "a", "x", 1, 1, 3, 3), ("en", "b", "x", 1, 1, 6, 6),
+    ]
+    blank = pa.RecordBatch.from_pydict({"text": [" ", ""], "lang": ["en"] * 2, "source": ["a"] * 2, "row": [0, 1]})
+    assert [r for b in source_divergence._count_chunks(iter([blank])) for r in b.to_pylist() if r["chunk"]] == []
+
+
+def test_shares_are_exact_for_counts_of_any_size(spark):
+    pairs = [(n, n + more) for n in (0, 8_999_999_999, 9_000_000_000, 10**12) for more in (1, 7 * 10**11)]
+    frame = spark.createDataFrame(pairs, "count bigint, total bigint")
+    got = frame.select("count", "total", source_divergence._share(frame["count"], frame["total"]).alias("share")).collect()
+    assert {tuple(r) for r in got} == {(n, total, 1 + 10**9 * (n + 1) // total) for n, total in pairs}
