Employee history: merge changes in key buckets instead of shuffling everything

Symptom: employee_scd2_history shuffled every start row, logged change and history row again for each batch of changes, and ran the last step of each merge twice.
Evidence: On 150,000 employees and 250,000 changes it wrote 332 MB and read 335 MB of shuffle data for 0.02 GB of input.
Fix: Start rows, batches, change log and history are stored in buckets of employee_id, so joins and windows on it stay local. Only a batch and the ids of the log are shuffled.
Effect: at 1 GB of input CPU 627 -> 670 s, shuffle 1.80 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.56 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 101 -> 280 MB; at 6 GB of input CPU 2134 -> 1910 s, shuffle 19.75 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 9.48 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 612 -> 314 MB; with hot keys, at 1 GB of input CPU 580 -> 575 s, shuffle 1.78 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 1.55 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 280 MB.

@@ -9,7 +9,7 @@ idempotent and independent of how the feed is split into batches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,37 +74,39 @@ def scd2_history(
     Each event's resulting state is the event's image (null for deletes),
     so a change of state is a null-safe inequality with the previous
     event's image: two windows over the same key partitioning, one shuffle.
+    That one is saved too if both inputs are stored in equal buckets of the
+    key. Spark only sees this through a union when the key is renamed below it.
     """
     image = F.struct(*[F.col(c) for c in columns if c != key])
     events = start.select(
-        F.col(key), image.alias("img"),
+        F.col(key).alias("_key"), image.alias("img"),
         F.lit(0).alias("_src"), F.lit(None).cast("timestamp").alias("_at"),
         F.lit(None).cast("bigint").alias("_id"),
     ).unionByName(
         changes.select(
-            F.col(key),
+            F.col(key).alias("_key"),
             F.when(F.lower(F.col(change_type)) == "delete", F.lit(None)).otherwise(image).alias("img"),
             F.lit(1).alias("_src"), F.col(changed_at).alias("_at"), F.col(change_id).alias("_id"),
         )
     )
-    order = Window.partitionBy(key).orderBy("_src", "_at", "_id")
+    order = Window.partitionBy("_key").orderBy("_src", "_at", "_id")
     steps = events.select(
         "*", F.lag("img").over(order).alias("_prev"), F.row_number().over(order).alias("_n")
     )
     changed = steps.where(
         ((F.col("_n") == 1) & F.col("img").isNotNull()) | ((F.col("_n") > 1) & ~F.col("img").eqNullSafe(F.col("_prev")))
     )
-    seq = Window.partitionBy(key).orderBy("_src", "_at", "_id")
+    seq = Window.partitionBy("_key").orderBy("_src", "_at", "_id")
     spans = changed.select(
-        F.col(key), "img", "_src", "_id", F.col("_at").alias("valid_from"),
+        "_key", "img", "_src", "_id", F.col("_at").alias("valid_from"),
         F.lead("_at").over(seq).alias("valid_to"),
     ).where(F.col("img").isNotNull())
     numbered = spans.select(
-        "*", F.row_number().over(Window.partitionBy(key).orderBy("_src", "valid_from", "_id"))
+        "*", F.row_number().over(Window.partitionBy("_key").orderBy("_src", "valid_from", "_id"))
         .cast("int").alias("version")
     )
     return numbered.select(
-        F.col(key), "version", *[F.col(f"img.{c}").alias(c) for c in columns if c != key],
+        F.col("_key").alias(key), "version", *[F.col(f"img.{c}").alias(c) for c in columns if c != key],
         "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
     )
 
@@ -115,7 +117,8 @@ def keys_in(df: DataFrame, key: str) -> DataFrame:
 
 
 def merge_scd2_batch(history_rows: DataFrame, log: DataFrame, batch: DataFrame, start: DataFrame,
-                     key: str, columns: Sequence[str], change_id: str = "change_id") -> tuple[DataFrame, DataFrame]:
+                     key: str, columns: Sequence[str], change_id: str = "change_id",
+                     extend_log: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge one batch of changes into a type-2 history.
 
     The change log keeps every applied change once (by ``change_id``), so
@@ -123,12 +126,19 @@ def merge_scd2_batch(history_rows: DataFrame, log: DataFrame, batch: DataFrame,
     history rebuilt from the start rows and their full log, which stays
     right when a late change lands before changes already applied; other
     keys keep their rows. Returns (new history, new log).
+
+    ``extend_log`` can store the batch's new changes and return the whole log.
+    If all inputs are stored in equal buckets of ``key``, only the batch and the
+    ids of the log are shuffled.
     """
-    new_log = log.unionByName(batch).dropDuplicates([change_id])
-    touched = keys_in(batch, key)
+    applied = log.select(F.col(change_id).alias("_applied"))
+    new = batch.join(applied, F.col(change_id).eqNullSafe(F.col("_applied")), "left_anti").dropDuplicates([change_id])
+    new_log = extend_log(new) if extend_log else log.unionByName(new)
+    # Only keys are hashed, partition by partition. With a broadcast, Spark would
+    # not use the buckets of the other side.
+    touched = keys_in(batch, key).hint("shuffle_hash")
     rebuilt = scd2_history(
         start.join(touched, key, "left_semi"), new_log.join(touched, key, "left_semi"), key, columns
     )
     kept = history_rows.join(touched, key, "left_anti")
     return kept.unionByName(rebuilt), new_log
-

@@ -26,7 +26,7 @@ from sluice.operators import merge
 from sluice.operators.hierarchy import ROOT, resolve_chains, subtree_rollup
 from sluice.operators.relational import filter_like, order_by
 from sluice.operators.versioned import VersionedTable
-from sluice.session import Workspace, new_workspace, read_table, use_utc
+from sluice.session import Workspace, new_workspace, read_table, save_in_buckets, use_utc
 from sluice.sources.tables import create_table
 
 EMPLOYEE_SCHEMA = StructType(
@@ -400,30 +400,44 @@ def employee_version_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Rows of employees and changes in one bucket of the tables that history merges
+# read. There are at least as many buckets as cores.
+ROWS_PER_BUCKET = 250_000
+
+
 def employee_scd2_history(
     spark: SparkSession, source_dir: str, batches: int = 4, workspace: Workspace | None = None
 ) -> DataFrame:
     """Type-2 history built by merging the change feed batch by batch.
 
     The feed is split into ``batches`` ranges of change_id, in arrival
-    order; each merge rebuilds only the employees the batch touches.
+    order; each merge rebuilds only the employees the batch touches. Start
+    rows, changes and history are stored in buckets of employee_id, so that
+    merging them needs no further shuffle.
     """
     raw = _employees(spark, source_dir)
     updates = typed_changes(read_table(spark, source_dir, "employee_updates"))
     ws = workspace or new_workspace(spark, "employee_scd2")
-    start = start_rows(raw).checkpoint()
-    history = merge.scd2_history(start, updates.limit(0), "employee_id", COLUMNS).checkpoint()
+    steps = new_workspace(spark, "employee_scd2_steps")
+    changes, lo, hi = updates.agg(F.count(F.lit(1)), F.min("change_id"), F.max("change_id")).first()
+    buckets = max(spark.sparkContext.defaultParallelism, (raw.count() + changes) // ROWS_PER_BUCKET + 1)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        return save_in_buckets(rows, steps.table(name), "employee_id", buckets)
+
+    start = stored(start_rows(raw), "start_rows")
+    history = merge.scd2_history(start, updates.limit(0), "employee_id", COLUMNS)
     log = updates.limit(0)
-    bounds = updates.agg(F.min("change_id"), F.max("change_id")).collect()[0]
-    lo, hi = bounds[0], bounds[1]
     if lo is not None:
         step = (hi - lo) // batches + 1
         for b in range(batches):
             batch = updates.where(
                 (F.col("change_id") >= lo + b * step) & (F.col("change_id") < lo + (b + 1) * step)
             )
-            history, log = merge.merge_scd2_batch(history, log, batch, start, "employee_id", COLUMNS)
-            history, log = history.checkpoint(), log.checkpoint()
+            history, log = merge.merge_scd2_batch(
+                stored(history, f"history_{b}"), log, stored(batch, f"batch_{b}"), start, "employee_id", COLUMNS,
+                extend_log=lambda new: stored(new, "applied_changes"),
+            )
     target = ws.table("employees_history")
     history.write.mode("overwrite").format("parquet").saveAsTable(target)
     return spark.table(target)

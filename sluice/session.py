@@ -118,3 +118,15 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     path = f"{scratch_root(frame.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def save_in_buckets(frame: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
+    """Add a frame to a table kept in hash buckets of ``key``, creating it if
+    needed, and return the whole table.
+
+    Joins, windows and groups on the key need no shuffle between tables with
+    the same number of buckets.
+    """
+    rows = frame.repartition(buckets, key)
+    rows.write.mode("append").format("parquet").bucketBy(buckets, key).saveAsTable(table)
+    return frame.sparkSession.table(table)

@@ -184,6 +184,40 @@ def test_rollup_with_cycles_and_breaks(spark):
     assert got == _rollup_brute_force(rows)
 
 
+def test_scd2_merge_of_bucketed_tables_shuffles_only_the_batch(spark, small_dir):
+    from sluice.operators import merge
+    from sluice.session import read_table, save_in_buckets
+    ws = new_workspace(spark, "scd2_buckets")
+    stored = lambda rows, name: save_in_buckets(rows, ws.table(name), "employee_id", 3)
+    updates = emp.typed_changes(read_table(spark, small_dir, "employee_updates"))
+    start = stored(emp.start_rows(read_table(spark, small_dir, "employees")), "start")
+    history = stored(merge.scd2_history(start, updates.limit(0), "employee_id", emp.COLUMNS), "history")
+    merged, log = merge.merge_scd2_batch(
+        history, updates.limit(0), stored(updates, "batch"), start, "employee_id", emp.COLUMNS,
+        extend_log=lambda new: stored(new, "log"))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    expected = merge.scd2_history(start, updates, "employee_id", emp.COLUMNS)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_scd2_merge_again_adds_nothing_with_null_and_repeated_ids(spark):
+    from sluice.operators import merge
+    # Made-up rows for the test.
+    start = spark.createDataFrame([(1, "a"), (None, "n")], "k long, v string")
+    batch = spark.createDataFrame(
+        [(1, "b", 10, "update", 1), (1, "b", 10, "update", 1), (2, "c", None, "insert", 2), (None, "x", 11, "insert", 3)],
+        "k long, v string, change_id long, change_type string, at int",
+    ).select("k", "v", "change_id", "change_type", F.timestamp_seconds("at").alias("changed_at"))
+    history = merge.scd2_history(start, batch.limit(0), "k", ["k", "v"])
+    once, log = merge.merge_scd2_batch(history, batch.limit(0), batch, start, "k", ["k", "v"])
+    again, log_again = merge.merge_scd2_batch(once, log, batch, start, "k", ["k", "v"])
+    rows = [(r.k, r.version, r.v, r.is_current) for r in once.collect()]
+    assert sorted(rows, key=str) == [(1, 1, "a", False), (1, 2, "b", True), (2, 1, "c", True), (None, 1, "n", True)]
+    assert sorted(map(str, again.collect())) == sorted(map(str, once.collect()))
+    assert log.count() == log_again.count() == 3
+
+
 def test_department_headcounts_match_replay(spark, small_dir):
     """Count each department's open versions at the end of every day."""
     out = emp.employee_department_headcount_history(spark, small_dir).collect()
