Daily sales upserts: leave the table as it is when a merged day brings nothing new

Symptom: sales_upsert_latest shuffled and rewrote the whole table to merge a day again, although the result was the same rows.
Evidence: On 1,200,000 sales lines it wrote 351 MB of shuffle data and read 12.9 million rows; the repeated day alone rewrote 1,176,000 rows.
Fix: If all days of an extract were merged before, its rows are first compared with the stored rows of their keys. The table is only rewritten if one of them wins; otherwise the new version reads the same files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 717 -> 611 s, shuffle 3.69 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.99 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 185 MB; at 6 GB of input CPU 2937 -> 2269 s, shuffle 22.15 -> 13.10 GB, spill 0.00 -> 0.00 GB, read 24.62 -> 24.63 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 664 -> 624 s, shuffle 3.67 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -362,6 +362,16 @@ class VersionedTable:
         return self._replace(entry, schema, df.select(*schema.fieldNames()), operation,
                              rows_changed=None, parameters=dict(parameters or {}))
 
+    def confirm(self, operation: str, parameters: Mapping[str, str] | None = None) -> int:
+        """Commit an operation that changed nothing: the next version reads the
+        same batches as the current one, and no data is written."""
+        entry = self._entry()
+        schema = StructType.fromJson(json.loads(entry.schema_json))
+        version = int(entry.version) + 1
+        self._commit(version, operation, list(entry.batches), schema, num_rows=entry.num_rows,
+                     rows_changed=None, parameters={**_collapse_params(entry), **(parameters or {})})
+        return version
+
     # ------------------------------------------------------------ batches
     def write_batch(self, df: DataFrame, version: int) -> str:
         """Write rows as a new, not yet committed batch folder."""

@@ -22,7 +22,7 @@ from sluice.functions.dates import month_start
 from sluice.operators.latest import latest_per_key
 from sluice.operators.versioned import VersionedTable
 from sluice.plans.sales import LINE_KEY, LINE_ORDER
-from sluice.session import Workspace, new_workspace, read_table, use_utc
+from sluice.session import Workspace, new_workspace, read_table, saved, use_utc
 
 EXPORT_MONTH = (2024, 3)
 
@@ -95,6 +95,21 @@ def reseller_sales_zorder(
 
 
 # ------------------------------------------------------------------ upsert
+def merged_days(table: VersionedTable) -> set[str]:
+    """The days of all extracts merged into the table so far."""
+    texts = table.history().select(F.col("parameters")["days"].alias("days")).where("days is not null").collect()
+    return {day for row in texts for day in row.days.split(",")}
+
+
+def winning_rows(current: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` that a merge into ``current`` would insert or put in
+    place of a stored row. Only stored rows with a key of the batch are compared.
+    Equal rows go to the stored one, as ``_stored`` is the last column compared."""
+    stored = current.join(batch.select(*keys), list(keys), "left_semi").select(*batch.columns)
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(batch.withColumn("_stored", F.lit(False)))
+    return latest_per_key(both, keys, order).where(~F.col("_stored")).drop("_stored")
+
+
 def merge_daily_extracts(
     table: VersionedTable, extracts: DataFrame, day: str = "load_day",
     keys: Sequence[str] = LINE_KEY, order: Sequence[str] = LINE_ORDER,
@@ -107,14 +122,20 @@ def merge_daily_extracts(
     Because "greatest wins" is a total order, merging several days in one
     job yields exactly the table that merging them one day at a time would;
     the given days are merged together, in one shuffle on the key.
+
+    If all days were merged before, their rows are first compared with the
+    stored ones. The table is only rewritten if one of them wins.
     """
     days = sorted(r[0].isoformat() for r in extracts.select(day).where(F.col(day).isNotNull()).distinct().collect())
-    batch = extracts.drop(day)
-    columns = table.schema.fieldNames()
-    combined = table.read().unionByName(batch.select(*columns))
-    return table.replace_with(
-        latest_per_key(combined, list(keys), list(order)), "MERGE", {"days": ",".join(days)}
-    )
+    batch = extracts.drop(day).select(*table.schema.fieldNames())
+    parameters = {"days": ",".join(days)}
+    if days and merged_days(table).issuperset(days):
+        # Once written, the size of the batch is known, so it is only broadcast if it is small.
+        batch = saved(latest_per_key(batch, list(keys), list(order)), "merged_again")
+        if winning_rows(table.read(), batch, keys, order).isEmpty():
+            return table.confirm("MERGE", parameters)
+    combined = table.read().unionByName(batch)
+    return table.replace_with(latest_per_key(combined, list(keys), list(order)), "MERGE", parameters)
 
 
 # Ties on the load order go to the row greatest in the remaining columns,

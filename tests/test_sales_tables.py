@@ -91,6 +91,24 @@ def test_rows_that_arrive_after_their_day_was_merged_are_merged(spark, small_dir
     assert table.read().where("sales_order_number = 'late order'").count() == 1
 
 
+def test_merging_a_day_again_rewrites_the_table_only_for_rows_that_win(spark):
+    # Made-up lines for the test, one with a null key and one that comes twice.
+    schema = "k int, v int, note string, load_day date"
+    day = date(2024, 5, 1)
+    rows = [(1, 5, "a", day), (1, 4, "b", day), (2, 1, None, day), (2, 1, None, day)]
+    batch = spark.createDataFrame(rows, schema)
+    table = VersionedTable.create(spark, new_workspace(spark, "again").folder("t"), batch.drop("load_day").schema)
+    merge = lambda df: st.merge_daily_extracts(table, df, keys=["k"], order=["v"])
+    merge(batch)
+    files = sorted(table.read().inputFiles())
+    assert merge(batch) == 2 and sorted(table.read().inputFiles()) == files
+    assert [(r.operation, r.parameters["days"], r.num_rows) for r in table.history().take(2)] == [("MERGE", "2024-05-01", 2)] * 2
+    merge(spark.createDataFrame([(1, 5, "c", day), (2, 0, "old", day), (None, 3, "n", day)], schema))
+    for _ in range(2):
+        assert sorted(map(tuple, table.read().collect()), key=str) == [(1, 5, "c"), (2, 1, None), (None, 3, "n")]
+        merge(spark.createDataFrame([(None, 3, "n", day), (2, 1, None, day)], schema))
+
+
 def test_ranks_survive_another_partitioning_of_the_sums(spark, sf_dir):
     from sluice.plans.sales import reseller_revenue_rank_by_year
 
