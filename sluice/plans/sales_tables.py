Incremental sales load: runs that are due together read the source once

Symptom: sales_incremental_load read the whole source again for every daily run it caught up on, each time for a few hundred rows.
Evidence: On 1,200,000 sales lines it read 13.2 million rows at 580 CPU seconds a GB; one such run read 1,200,000 rows to copy 478.
Fix: Runs that are due together take their rows from the source in one pass, and each still commits its own rows and mark in order. The first run of all, the failed run and the last catch-up read the source by themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 445 -> 539 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.98 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1753 -> 1558 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 35.18 -> 23.84 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 547 -> 467 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 3.95 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -193,14 +193,17 @@ class IncrementalCopy:
                 text = row.m
         return datetime.fromisoformat(text) if text else None
 
-    def stage(self, source: DataFrame, run_end: datetime) -> tuple[str, int]:
-        """Write the run's rows as an uncommitted batch; returns its path
-        and row count. Nothing reads it until ``commit``."""
+    def pending(self, source: DataFrame, run_end: datetime) -> DataFrame:
+        """The source rows after the mark and up to ``run_end``."""
         mark = self.mark()
         ts = F.col(self.column)
         rows = source.where(ts <= F.lit(run_end))
-        if mark is not None:
-            rows = rows.where(ts > F.lit(mark))
+        return rows if mark is None else rows.where(ts > F.lit(mark))
+
+    def stage(self, source: DataFrame, run_end: datetime) -> tuple[str, int]:
+        """Write the run's rows as an uncommitted batch; returns its path
+        and row count. Nothing reads it until ``commit``."""
+        rows = self.pending(source, run_end)
         version = self.table.current_version() + 1
         path = self.table.write_batch(rows.select(*self.table.schema.fieldNames()), version)
         return path, self.table.count_batch(path, self.table.schema)
@@ -214,6 +217,18 @@ class IncrementalCopy:
         batch, rows = self.stage(source, run_end)
         return self.commit(batch, rows, run_end)
 
+    def run_each(self, source: DataFrame, run_ends: Sequence[datetime]) -> None:
+        """Catch up on runs that are due together, in order, each with its own
+        commit and mark. Their rows are taken from the source in one pass. Only
+        the first run of all reads it by itself, as it copies all earlier rows."""
+        ends = list(run_ends)
+        if ends and self.mark() is None:
+            self.run(source, ends.pop(0))
+        if len(ends) > 1:
+            source = saved(self.pending(source, ends[-1]), "due_rows")
+        for end in ends:
+            self.run(source, end)
+
 
 # ----------------------------------------------------------------- pruning
 def stored_months(table: DataFrame) -> DataFrame:

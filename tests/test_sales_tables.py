@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -109,6 +109,25 @@ def test_merging_a_day_again_rewrites_the_table_only_for_rows_that_win(spark):
         merge(spark.createDataFrame([(None, 3, "n", day), (2, 1, None, day)], schema))
 
 
+def test_runs_due_together_read_the_source_once_and_commit_one_by_one(spark, monkeypatch):
+    # Made-up rows for the test: repeated ones, a null time, and a day without rows.
+    at = lambda day: datetime(2024, 5, day, 12, tzinfo=timezone.utc)
+    rows = [(1, at(1)), (2, at(2)), (3, at(3)), (3, at(3)), (5, at(5)), (6, at(6)), (7, None)]
+    ws = new_workspace(spark, "due_runs")
+    spark.createDataFrame(rows, "n int, loaded_at timestamp").write.parquet(ws.folder("source"))
+    source = spark.read.parquet(ws.folder("source"))
+    table = VersionedTable.create(spark, ws.folder("t"), source.schema)
+    copy, given = st.IncrementalCopy(table), []
+    stage = copy.stage
+    monkeypatch.setattr(copy, "stage", lambda df, end: given.append(df is source) or stage(df, end))
+    copy.run_each(source, [at(2), at(3), at(4), at(5)])
+    assert given == [True, False, False, False]
+    assert [sorted(r.n for r in table.read(v).collect()) for v in range(5)] == [[], [1, 2], [1, 2, 3, 3], [1, 2, 3, 3], [1, 2, 3, 3, 5]]
+    assert copy.mark() == at(5)
+    copy.run_each(source, [at(6)])
+    assert sorted(r.n for r in table.read().collect()) == [1, 2, 3, 3, 5, 6]
+
+
 def test_ranks_survive_another_partitioning_of_the_sums(spark, sf_dir):
     from sluice.plans.sales import reseller_revenue_rank_by_year
 
